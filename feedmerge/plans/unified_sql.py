@@ -20,16 +20,16 @@ c as (select {_tk('movie_title')} as unified_title, {_yk('release_year')} as yea
         {LENIENT_INT_SQL.format(x='critic_score_percentage')} as critic_score_pct,
         {LENIENT_DOUBLE_SQL.format(x='top_critic_score')} as top_critic_score,
         {LENIENT_INT_SQL.format(x='total_critic_reviews_counted')} as total_critic_reviews,
-        delivered_at, source_file, record_no from critic_feed),
+        feed_date, delivered_at, source_file, record_no from critic_feed),
 a as (select {_tk('title')} as unified_title, {_yk('year')} as year, audience_avg as audience_avg_score,
         audience_count as total_audience_ratings, domestic_gross as domestic_gross_p2,
-        delivered_at, source_file, record_no from audience_feed),
+        feed_date, delivered_at, source_file, record_no from audience_feed),
 d as (select {_tk('title')} as unified_title, {_yk('year')} as year, box_office_gross_usd as domestic_gross_p3,
-        delivered_at, source_file, record_no from domestic_gross_feed),
+        feed_date, delivered_at, source_file, record_no from domestic_gross_feed),
 i as (select {_tk('title')} as unified_title, {_yk('year')} as year, box_office_gross_usd as international_gross,
-        delivered_at, source_file, record_no from international_gross_feed),
+        feed_date, delivered_at, source_file, record_no from international_gross_feed),
 b as (select {_tk('title')} as unified_title, {_yk('year')} as year, budget as production_budget,
-        marketing as marketing_spend, delivered_at, source_file, record_no from budget_feed)
+        marketing as marketing_spend, feed_date, delivered_at, source_file, record_no from budget_feed)
 """
 
 _MERGE = """
@@ -45,12 +45,12 @@ g as (select unified_title, year, critic_score_pct, top_critic_score, total_crit
         international_gross, production_budget, marketing_spend from m)
 """
 
-_SELECT_C = "(select * exclude (delivered_at, source_file, record_no) from {t})"
+_SELECT_C = "(select * exclude (feed_date, delivered_at, source_file, record_no) from {t})"
 
 
 def _latest(t: str) -> str:
     return (
-        f"(select * exclude (delivered_at, source_file, record_no, rn) from (select *, row_number() over ("
+        f"(select * exclude (feed_date, delivered_at, source_file, record_no, rn) from (select *, row_number() over ("
         f"partition by case when unified_title is not null and year is not null then unified_title end,"
         f" case when unified_title is not null and year is not null then year end,"
         f" case when unified_title is null or year is null then source_file end,"
