@@ -130,19 +130,38 @@ def _join_step(left: DataFrame, right: DataFrame, keys: Sequence[str], plan, key
     )
 
 
+def find_hot_keys(
+    key_frames: Sequence[DataFrame], keys: Sequence[str], split_rows: int, fraction: float = 1.0
+) -> list:
+    """Keys with more than ``split_rows`` rows in some frame, from frames sampled at ``fraction``.
+
+    Returns rows of ``keys`` + ``n0 ..`` with counts scaled back to the full
+    data. A key missed or added near the threshold only changes how the join
+    is split, never its result. With ``split_rows`` at least the input rows
+    over the partition count there are fewer than ``frames x partitions``
+    such keys, so the list is small.
+    """
+    counts = key_counts(key_frames, keys)
+    n = [f"n{i}" for i in range(len(key_frames))]
+    busiest = F.greatest(*[F.col(c) for c in n])
+    scaled = [F.ceil(F.col(c) / F.lit(fraction)).cast("long").alias(c) for c in n]
+    return counts.where(busiest > split_rows * fraction).select(*keys, *scaled).collect()
+
+
 def outer_merge(
     frames: Sequence[DataFrame],
     keys: Sequence[str] = KEY,
     split_rows: int | None = None,
     split_hot_keys: bool = True,
+    hot_rows: list | None = None,
 ) -> DataFrame:
     """Full outer merge of ``frames`` on ``keys``, splitting hot keys across tasks.
 
     ``split_rows`` is the most rows of one key a join task should take; by
-    default it is derived from the input size. Finding the hot keys runs one
-    aggregation over the key columns now and brings back at most
-    ``len(frames) x shuffle partitions`` key rows; when there are none the
-    plan is the plain join chain.
+    default it is derived from the input size. ``hot_rows`` are the hot keys
+    with their per-frame counts (see ``find_hot_keys``); when absent they are
+    found by one exact aggregation over the frames' keys. With no hot keys
+    the plan is the plain join chain.
     """
     frames = list(frames)
     if not split_hot_keys or len(frames) < 2:
@@ -150,12 +169,11 @@ def outer_merge(
     spark = frames[0].sparkSession
     if split_rows is None:
         split_rows = default_split_rows(spark, frames)
-    counts = key_counts(frames, keys)
-    busiest = F.greatest(*[F.col(f"n{i}") for i in range(len(frames))])
-    hot_rows = counts.where(busiest > split_rows).collect()
+    if hot_rows is None:
+        hot_rows = find_hot_keys(frames, keys, split_rows)
     if not hot_rows:
         return full_outer_merge(frames, keys)
-    key_schema = T.StructType([counts.schema[k] for k in keys])
+    key_schema = T.StructType([frames[0].schema[k] for k in keys])
     acc = frames[0]
     for step in range(1, len(frames)):
         acc = _join_step(acc, frames[step], keys, _step_plan(hot_rows, step, split_rows), key_schema)

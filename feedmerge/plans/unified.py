@@ -15,15 +15,16 @@ key, so re-sends and loader retries do not multiply rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.operators import conform as C
 from feedmerge.operators.latest import latest_per_key
-from feedmerge.operators.merge import outer_merge, prefer
+from feedmerge.operators.merge import MIN_SPLIT_ROWS, find_hot_keys, outer_merge, prefer
 from feedmerge.operators.quality import require_schema, valid_rows
-from feedmerge.schemas import DELIVERY_FIELDS, UNIFIED_COLUMNS
+from feedmerge.schemas import DELIVERY_FIELDS, KEY, UNIFIED_COLUMNS
 from feedmerge.sources.feeds import FEEDS, read_feeds
 from feedmerge.timeutil import utc_timestamp
 
@@ -48,31 +49,70 @@ def latest_conformed(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def merge_providers(parts: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
+# Rows of raw feed data sampled to find hot film keys. A key above the split threshold of even a
+# 10^12-row input (total / partitions) still shows up about 100 times in a sample of this size.
+HOT_KEY_SAMPLE_ROWS = 200_000
+
+
+def hot_film_keys(feeds: Mapping[str, DataFrame], split_rows: int | None = None, seed: int = 11):
+    """(hot keys, split_rows) for merging ``feeds`` in merge order, estimated from a sample of raw rows.
+
+    The sample is drawn from raw rows before the key is derived, so the key
+    expressions run on the sample only; Parquet row counts come from file
+    metadata.
+    """
+    by_name = {f.name: f for f in FEEDS}
+    names = [n for n in ORDER if n in feeds]
+    spark = feeds[names[0]].sparkSession
+    total = reduce(DataFrame.unionByName, [feeds[n].select(F.lit(1).alias("one")) for n in names]).count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if split_rows is None:
+        split_rows = max(MIN_SPLIT_ROWS, -(-total // max(partitions, 1)))
+    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / max(total, 1))
+    sampled = [
+        C.keyed(by_name[n], feeds[n] if fraction >= 1.0 else feeds[n].sample(fraction=fraction, seed=seed))
+        for n in names
+    ]
+    return find_hot_keys(sampled, KEY, split_rows, fraction), split_rows
+
+
+def merge_providers(
+    parts: Mapping[str, DataFrame], split_rows: int | None = None, hot: list | None = None, split: bool = True
+) -> DataFrame:
     """Full outer merge of the conformed feeds present in ``parts``, in merge order."""
     frames = [parts[n] for n in ORDER if n in parts]
-    merged = outer_merge(frames, split_rows=split_rows)
+    merged = outer_merge(frames, split_rows=split_rows, hot_rows=hot, split_hot_keys=split)
     return merged.select(*[c for c in MERGED_COLUMNS if c in merged.columns])
 
 
+def merged_feeds(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
+    """Every row of ``feeds`` conformed and merged, hot keys split across tasks."""
+    hot, split_rows = hot_film_keys(feeds, split_rows)
+    return merge_providers(conformed(feeds), split_rows, hot)
+
+
 def settle_gross(merged: DataFrame) -> DataFrame:
     """Domestic gross: the box-office figure wins; the audience figure fills only its NULLs."""
     return prefer(merged, "domestic_gross", ["domestic_gross_p3", "domestic_gross_p2"]).select(*UNIFIED_COLUMNS)
 
 
-def unified_from_parts(parts: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
-    """Merge, settle the gross, apply the rules and check the output contract."""
-    return require_schema(valid_rows(settle_gross(merge_providers(parts, split_rows))))
+def finish(merged: DataFrame) -> DataFrame:
+    """Settle the gross, apply the rules and check the output contract."""
+    return require_schema(valid_rows(settle_gross(merged)))
 
 
 def unified(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
     """The unified view of raw feed DataFrames, every row included."""
-    return unified_from_parts(conformed(feeds), split_rows)
+    return finish(merged_feeds(feeds, split_rows))
+
 
+def current_unified(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The unified view of each feed's latest record per film key.
 
-def current_unified(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
-    """The unified view of each feed's latest record per film key."""
-    return unified_from_parts(latest_conformed(feeds), split_rows)
+    After the reduction a feed holds at most one row per complete key, so no
+    key can be hot and the plain join chain is used.
+    """
+    return finish(merge_providers(latest_conformed(feeds), split=False))
 
 
 def _restricted(spark: SparkSession, input_dir: str, predicate: Column) -> dict[str, DataFrame]:
@@ -104,13 +144,13 @@ def conform_financials(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def box_office_provider(spark: SparkSession, input_dir: str) -> DataFrame:
     """The box-office provider's domestic, international and budget feeds merged on the film key."""
-    parts = conformed(read_feeds(spark, input_dir))
-    return merge_providers({n: parts[n] for n in ("domestic", "international", "budget")})
+    feeds = read_feeds(spark, input_dir)
+    return merged_feeds({n: feeds[n] for n in ("domestic", "international", "budget")})
 
 
 def provider_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """All five feeds merged, both domestic grosses kept, nothing filtered."""
-    return merge_providers(conformed(read_feeds(spark, input_dir)))
+    return merged_feeds(read_feeds(spark, input_dir))
 
 
 def gross_precedence(spark: SparkSession, input_dir: str) -> DataFrame:

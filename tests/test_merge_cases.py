@@ -108,3 +108,12 @@ def test_no_python_in_the_unified_plan(spark, odd):
 
     plan = unified_view(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_unified_with_sampled_hot_keys_matches_plain(spark):
+    # Made-up feeds where one film dominates the audience feed.
+    hot = [("Hot", "2020", float(i % 5), i, i) for i in range(400)]
+    f = feeds(spark, critic=[("Hot", "2020", "1", "1", "1"), ("Other", "2021", "2", "2", "2")],
+              audience=hot + [("Other", "2021", 1.0, 1, 1)], domestic=[("Hot", "2020", 5)], budget=[("Hot", "2020", 1, 1)])
+    assert_same_rows(rows_of_spark(unified(f, split_rows=25)), rows_of_spark(unified(f, split_rows=10**9)))
+    assert len(rows_of_spark(unified(f, split_rows=25))) == 401
