@@ -2,21 +2,25 @@
 
 Semantics (those of a chain of ``full_outer`` joins on a list of key names):
 for every key, each combination of one row from every frame that holds the
-key; a frame without the key contributes NULLs. Rows with a NULL key part match
-nothing and stay single; ``""`` matches ``""``. The result does not depend on
-the join order.
-
-Skew: when one key holds a large share of a frame's rows (one trending film
-re-sent all day long), a plain sort-merge join puts all of them into one task,
-and Spark's adaptive skew split does not apply to full outer joins. For such
-keys the bigger side of each join is split into salt buckets by a hash of the
-row and the other side is replicated once per bucket, then joined on
-(key, salt) with a left join. Every big-side row meets every small-side row
-of its key exactly once, so the result is unchanged. Keys are hot when a
-frame holds more than ``split_rows`` rows of them; with the default budget
-(all input rows divided by the shuffle partition count) there are fewer than
-``frames x partitions`` hot keys, so the hot-key table has a proven size bound
-and is broadcast.
+key; a frame without the key contributes NULLs. Rows with a NULL key part
+match nothing and stay single; ``""`` matches ``""``. The result does not
+depend on the join order.
+
+Plan: a chain of full outer sort-merge joins reshuffles every intermediate
+result, because the coalesced key of a full outer join is a new column (two
+exchanges per join). ``cogroup_merge`` instead shuffles the union of all
+frames once, gathers each key's rows per frame and expands their product
+with ``explode_outer``.
+
+Skew: gathering a key in one task is only safe while the key is small. Keys
+that hold more than ``split_rows`` rows of some frame (one trending film
+re-sent all day long) take another path: the bigger side of each join is
+split into salt buckets by a hash of the row and the other side is
+replicated once per bucket, then joined on (key, salt) with a left join.
+Every big-side row meets every small-side row of its key exactly once, so
+the result is unchanged. With the default budget (all input rows divided by
+the shuffle partition count) there are fewer than ``frames x partitions``
+hot keys, so the hot-key table has a proven size bound and is broadcast.
 """
 
 from __future__ import annotations
@@ -44,6 +48,42 @@ def full_outer_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) ->
     return reduce(lambda acc, f: acc.join(f, list(keys), "full_outer"), frames)
 
 
+def cogroup_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
+    """The same merge as ``full_outer_merge`` with a single shuffle.
+
+    All frames are unioned (each row wrapped in its frame's struct column),
+    grouped once by key, and every key's per-frame row lists are expanded
+    with ``explode_outer`` one after another, which yields the product of
+    the non-empty lists and NULLs for empty ones. Rows with a NULL key part
+    are grouped by their own content and so come out alone. Each key's rows are gathered in one task, so
+    callers route keys above their per-task budget elsewhere (see
+    ``outer_merge``).
+    """
+    keys = list(keys)
+    values = [[c for c in f.columns if c not in keys] for f in frames]
+    types = [T.StructType([f.schema[c] for c in cols]) for f, cols in zip(frames, values)]
+    wrapped = []
+    for i, f in enumerate(frames):
+        cols = [
+            (F.struct(*[F.col(c) for c in values[i]]) if j == i else F.lit(None).cast(types[j])).alias(f"__r{j}")
+            for j in range(len(frames))
+        ]
+        wrapped.append(f.select(*keys, *cols))
+    union = reduce(DataFrame.unionByName, wrapped)
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # A row with a NULL key part is grouped by its own content, so it meets only identical copies of
+    # itself from its own frame and comes back out once per copy.
+    alone = [F.when(~complete, F.col(f"__r{j}")).alias(f"__a{j}") for j in range(len(frames))]
+    grouped = union.groupBy(*keys, *alone).agg(
+        *[F.collect_list(f"__r{j}").alias(f"__r{j}") for j in range(len(frames))]
+    )
+    for j in range(len(frames)):
+        others = [c for c in grouped.columns if c != f"__r{j}" and not c.startswith("__a")]
+        grouped = grouped.select(*others, F.explode_outer(f"__r{j}").alias(f"__r{j}"))
+    flat = [F.col(f"__r{j}.{c}").alias(c) for j in range(len(frames)) for c in values[j]]
+    return grouped.select(*keys, *flat)
+
+
 def prefer(df: DataFrame, out: str, ordered: Sequence[str], drop: bool = True) -> DataFrame:
     """Source precedence: ``out`` is the first non-NULL of ``ordered``; the inputs are dropped."""
     merged = df.withColumn(out, F.coalesce(*[F.col(c) for c in ordered]))
@@ -164,17 +204,22 @@ def outer_merge(
     the plan is the plain join chain.
     """
     frames = list(frames)
-    if not split_hot_keys or len(frames) < 2:
-        return full_outer_merge(frames, keys)
+    if len(frames) < 2:
+        return frames[0]
+    if not split_hot_keys:
+        return cogroup_merge(frames, keys)
     spark = frames[0].sparkSession
     if split_rows is None:
         split_rows = default_split_rows(spark, frames)
     if hot_rows is None:
         hot_rows = find_hot_keys(frames, keys, split_rows)
     if not hot_rows:
-        return full_outer_merge(frames, keys)
+        return cogroup_merge(frames, keys)
     key_schema = T.StructType([frames[0].schema[k] for k in keys])
-    acc = frames[0]
+    hot = frames[0].sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], key_schema)
+    cold = cogroup_merge([f.join(F.broadcast(hot), list(keys), "left_anti") for f in frames], keys)
+    acc = frames[0].join(F.broadcast(hot), list(keys), "left_semi")
     for step in range(1, len(frames)):
-        acc = _join_step(acc, frames[step], keys, _step_plan(hot_rows, step, split_rows), key_schema)
-    return acc
+        right = frames[step].join(F.broadcast(hot), list(keys), "left_semi")
+        acc = _join_step(acc, right, keys, _step_plan(hot_rows, step, split_rows), key_schema)
+    return cold.unionByName(acc.select(*cold.columns))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from feedmerge.operators import conform as C
 from feedmerge.operators.latest import latest_per_key
 from feedmerge.operators.merge import MIN_SPLIT_ROWS, find_hot_keys, outer_merge, prefer
-from feedmerge.operators.quality import require_schema, valid_rows
+from feedmerge.operators.quality import require_schema, valid_rows, year_rule
 from feedmerge.schemas import DELIVERY_FIELDS, KEY, UNIFIED_COLUMNS
 from feedmerge.sources.feeds import FEEDS, read_feeds
 from feedmerge.timeutil import utc_timestamp
@@ -85,10 +85,16 @@ def merge_providers(
     return merged.select(*[c for c in MERGED_COLUMNS if c in merged.columns])
 
 
-def merged_feeds(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
-    """Every row of ``feeds`` conformed and merged, hot keys split across tasks."""
+def merged_feeds(
+    feeds: Mapping[str, DataFrame], split_rows: int | None = None, released_only: bool = False
+) -> DataFrame:
+    """Every row of ``feeds`` conformed and merged, hot keys split across tasks.
+
+    With ``released_only`` rows failing the year rule are left out before the merge.
+    """
     hot, split_rows = hot_film_keys(feeds, split_rows)
-    return merge_providers(conformed(feeds), split_rows, hot)
+    parts = conformed(feeds)
+    return merge_providers(released(parts) if released_only else parts, split_rows, hot)
 
 
 def settle_gross(merged: DataFrame) -> DataFrame:
@@ -96,6 +102,17 @@ def settle_gross(merged: DataFrame) -> DataFrame:
     return prefer(merged, "domestic_gross", ["domestic_gross_p3", "domestic_gross_p2"]).select(*UNIFIED_COLUMNS)
 
 
+def released(parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Conformed rows whose year passes the year rule.
+
+    The year is part of the merge key, so a row failing the rule only merges
+    with rows failing it too, and every merged row it takes part in is
+    dropped later; filtering first gives the same view with less to shuffle.
+    The budget rule must not move: a negative budget drops other feeds' data.
+    """
+    return {name: df.where(year_rule()) for name, df in parts.items()}
+
+
 def finish(merged: DataFrame) -> DataFrame:
     """Settle the gross, apply the rules and check the output contract."""
     return require_schema(valid_rows(settle_gross(merged)))
@@ -103,7 +120,7 @@ def finish(merged: DataFrame) -> DataFrame:
 
 def unified(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
     """The unified view of raw feed DataFrames, every row included."""
-    return finish(merged_feeds(feeds, split_rows))
+    return finish(merged_feeds(feeds, split_rows, released_only=True))
 
 
 def current_unified(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,7 +129,7 @@ def current_unified(feeds: Mapping[str, DataFrame]) -> DataFrame:
     After the reduction a feed holds at most one row per complete key, so no
     key can be hot and the plain join chain is used.
     """
-    return finish(merge_providers(latest_conformed(feeds), split=False))
+    return finish(merge_providers(released(latest_conformed(feeds)), split=False))
 
 
 def _restricted(spark: SparkSession, input_dir: str, predicate: Column) -> dict[str, DataFrame]:
