@@ -25,16 +25,18 @@ def latest_per_key(
     keys: Sequence[str] = KEY,
     order: Sequence[str] = ORDER,
     record: Sequence[str] = RECORD,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Keep one row per complete key (the greatest under ``order``) and one per record otherwise.
 
-    ``df`` must already carry the key columns. Output columns are those of
-    ``df``, in the same order.
+    ``df`` must already carry the key columns. ``scope`` columns (for
+    example the feed name) always take part in the grouping. Output columns
+    are those of ``df``, in the same order.
     """
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    group = [F.when(complete, F.col(k)).alias(f"__g_{k}") for k in keys] + [
+    group = [F.col(c).alias(f"__s_{c}") for c in scope] + [F.when(complete, F.col(k)).alias(f"__g_{k}") for k in keys] + [
         F.when(~complete, F.col(r)).alias(f"__g_{r}") for r in record
     ]
     rest = [c for c in df.columns if c not in order]
