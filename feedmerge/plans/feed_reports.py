@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.functions.keys import lenient_double, lenient_int, title_key, year_key
@@ -445,3 +445,27 @@ def provider_gross_drift(spark: SparkSession, input_dir: str) -> DataFrame:
             "spread",
         )
     )
+
+
+def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per feed: first and last feed date, last delivery, delivery days, and the gap before the last one.
+
+    A provider that stopped delivering shows an old ``last_feed_date`` next to
+    the others; ``days_since_previous`` is the gap between its last two feed
+    dates. The window spans one row per feed and delivery day.
+    """
+    days = _delivery_rows(spark, input_dir).groupBy("feed", "feed_date").agg(
+        F.max("delivered_at").alias("delivered_at")
+    )
+    gap = F.datediff(F.col("feed_date"), F.lag("feed_date").over(Window.partitionBy("feed").orderBy("feed_date")))
+    return (
+        days.withColumn("__gap", gap)
+        .groupBy("feed")
+        .agg(
+            F.min("feed_date").alias("first_feed_date"),
+            F.max("feed_date").alias("last_feed_date"),
+            F.max("delivered_at").alias("last_delivered_at"),
+            F.count(F.lit(1)).alias("delivery_days"),
+            F.max_by("__gap", "feed_date").alias("days_since_previous"),
+        )
+    )

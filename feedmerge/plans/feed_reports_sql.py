@@ -227,3 +227,12 @@ select unified_title, year, count(*) as records,
        count(distinct g) as distinct_values, max(g) - min(g) as spread
 from dd group by 1, 2 having count(*) >= 2
 """
+
+FEED_FRESHNESS_SQL = f"""
+{_K},
+d as (select feed, feed_date, max(delivered_at) as delivered_at from k group by 1, 2),
+g as (select *, datediff('day', lag(feed_date) over (partition by feed order by feed_date), feed_date) as gap from d)
+select feed, min(feed_date) as first_feed_date, max(feed_date) as last_feed_date, max(delivered_at) as last_delivered_at,
+       count(*) as delivery_days, cast(arg_max_null(gap, feed_date) as int) as days_since_previous
+from g group by feed
+"""

@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmerge.operators.quality import budget_rule as budget_ok
-from feedmerge.operators.quality import rejection_reasons, stamp, year_rule
+from feedmerge.operators.quality import rejection_reasons, stamp, valid_rows, year_rule
 from feedmerge.operators.topk import top_n_per_group
-from feedmerge.plans.unified import current_unified_view, gross_precedence, provider_merge, unified_view
+from feedmerge.plans.unified import (
+    current_unified_view,
+    gross_precedence,
+    latest_conformed,
+    merge_providers,
+    provider_merge,
+    released,
+    unified_view,
+)
 from feedmerge.schemas import UNIFIED_COLUMNS
 from feedmerge.session import fresh_location
-from feedmerge.sources.feeds import FEEDS, read_feed
+from feedmerge.sources.feeds import FEEDS, read_feed, read_feeds
 
 KEY = ["unified_title", "year"]
 
@@ -234,3 +242,15 @@ def preview_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def ingestion_stamp(spark: SparkSession, input_dir: str, run_time=None) -> DataFrame:
     """The unified view with the run time added to every row (opt-in ``ingestion_timestamp``)."""
     return stamp(unified_view(spark, input_dir), run_time)
+
+
+def gross_source_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per year of current films: where the domestic gross comes from (box office, audience fallback, none)."""
+    merged = valid_rows(merge_providers(released(latest_conformed(read_feeds(spark, input_dir))), split=False))
+    p2, p3 = F.col("domestic_gross_p2"), F.col("domestic_gross_p3")
+    return merged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count(p3).alias("from_box_office"),
+        F.count(F.when(p3.isNull() & p2.isNotNull(), 1)).alias("from_audience"),
+        F.count(F.when(p3.isNull() & p2.isNull(), 1)).alias("without_gross"),
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements of the film analytics, over tables named as the feeds."""
 
-from feedmerge.plans.unified_sql import CURRENT_UNIFIED_VIEW_SQL, MERGED_SQL, UNIFIED_VIEW_SQL
+from feedmerge.plans.unified_sql import CURRENT_MERGED_SQL, CURRENT_UNIFIED_VIEW_SQL, MERGED_SQL, UNIFIED_VIEW_SQL
 
 _CU = f"({CURRENT_UNIFIED_VIEW_SQL}) cu"
 _W = "coalesce(domestic_gross, 0) + coalesce(international_gross, 0)"
@@ -104,3 +104,11 @@ select *, list_filter([case when year is null then 'null_year' end, case when ye
                        case when production_budget < 0 then 'negative_budget' end], lambda x: x is not null) as reasons
 from g where not coalesce(year >= 1888 and (production_budget is null or production_budget >= 0), false)
 """
+
+GROSS_SOURCE_BY_YEAR_SQL = f"""
+{CURRENT_MERGED_SQL}
+select year, count(*) as films, count(domestic_gross_p3) as from_box_office,
+       count(*) filter (where domestic_gross_p3 is null and domestic_gross_p2 is not null) as from_audience,
+       count(*) filter (where domestic_gross_p3 is null and domestic_gross_p2 is null) as without_gross
+from m where year >= 1888 and (production_budget is null or production_budget >= 0) group by year
+"""

@@ -27,6 +27,7 @@ PAIRS = [
     (R.audience_momentum, Q.AUDIENCE_MOMENTUM_SQL),
     (R.audience_count_regressions, Q.AUDIENCE_COUNT_REGRESSIONS_SQL),
     (R.provider_gross_drift, Q.PROVIDER_GROSS_DRIFT_SQL),
+    (R.feed_freshness, Q.FEED_FRESHNESS_SQL),
 ]
 
 

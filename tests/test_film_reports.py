@@ -21,6 +21,7 @@ PAIRS = [
     (R.null_profile_unified, Q.NULL_PROFILE_UNIFIED_SQL),
     (R.feed_reconciliation, Q.FEED_RECONCILIATION_SQL),
     (R.quarantine_rejected_rows, Q.QUARANTINE_REJECTED_ROWS_SQL),
+    (R.gross_source_by_year, Q.GROSS_SOURCE_BY_YEAR_SQL),
 ]
 
 
