@@ -55,7 +55,7 @@ def cogroup_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> Dat
     grouped once by key, and every key's per-frame row lists are expanded
     with ``explode_outer`` one after another, which yields the product of
     the non-empty lists and NULLs for empty ones. Rows with a NULL key part
-    are grouped by their own content and so come out alone. Each key's rows are gathered in one task, so
+    are each given a group of their own and so come out alone. Each key's rows are gathered in one task, so
     callers route keys above their per-task budget elsewhere (see
     ``outer_merge``).
     """
@@ -71,14 +71,14 @@ def cogroup_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> Dat
         wrapped.append(f.select(*keys, *cols))
     union = reduce(DataFrame.unionByName, wrapped)
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    # A row with a NULL key part is grouped by its own content, so it meets only identical copies of
-    # itself from its own frame and comes back out once per copy.
-    alone = [F.when(~complete, F.col(f"__r{j}")).alias(f"__a{j}") for j in range(len(frames))]
-    grouped = union.groupBy(*keys, *alone).agg(
+    # A row with a NULL key part gets a group of its own (a row id), so it comes back out alone; any
+    # grouping of such rows gives the same output, so the id need not be stable across task retries.
+    alone = F.when(~complete, F.monotonically_increasing_id()).alias("__alone")
+    grouped = union.groupBy(*keys, alone).agg(
         *[F.collect_list(f"__r{j}").alias(f"__r{j}") for j in range(len(frames))]
     )
     for j in range(len(frames)):
-        others = [c for c in grouped.columns if c != f"__r{j}" and not c.startswith("__a")]
+        others = [c for c in grouped.columns if c != f"__r{j}" and c != "__alone"]
         grouped = grouped.select(*others, F.explode_outer(f"__r{j}").alias(f"__r{j}"))
     flat = [F.col(f"__r{j}.{c}").alias(c) for j in range(len(frames)) for c in values[j]]
     return grouped.select(*keys, *flat)
