@@ -64,10 +64,19 @@ def hot_film_keys(feeds: Mapping[str, DataFrame], split_rows: int | None = None,
     by_name = {f.name: f for f in FEEDS}
     names = [n for n in ORDER if n in feeds]
     spark = feeds[names[0]].sparkSession
-    total = reduce(DataFrame.unionByName, [feeds[n].select(F.lit(1).alias("one")) for n in names]).count()
+    per_feed = dict(
+        reduce(DataFrame.unionByName, [feeds[n].select(F.lit(n).alias("feed")) for n in names])
+        .groupBy("feed")
+        .count()
+        .collect()
+    )
+    total = sum(per_feed.values())
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if split_rows is None:
         split_rows = max(MIN_SPLIT_ROWS, -(-total // max(partitions, 1)))
+    if max(per_feed.values(), default=0) <= split_rows:
+        # No feed has more rows than the budget, so no key can exceed it.
+        return [], split_rows
     fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / max(total, 1))
     sampled = [
         C.keyed(by_name[n], feeds[n] if fraction >= 1.0 else feeds[n].sample(fraction=fraction, seed=seed))
