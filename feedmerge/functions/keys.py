@@ -9,13 +9,18 @@ decomposition; it is an Arrow-batched pandas UDF meant for distinct keys only.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The pandas UDF below is shipped by value, so Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters U+0000 to U+0020: what a Java String.trim() removes at both ends.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # ASCII whitespace as Java's \s defines it: space, tab, LF, VT, FF, CR.

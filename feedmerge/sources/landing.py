@@ -14,8 +14,10 @@ JSON lines yields its first record and a cut-off body yields one all-NULL row.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ from pyspark.sql import types as T
 from feedmerge.functions.keys import strict_bigint
 from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, FEEDS_BY_NAME, INTERNATIONAL, Feed
 
+# The pandas UDF below is shipped by value, so Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Widest CSV feed: the critics feed has five fields.
 _MAX_FIELDS = 5
 _RAW_CSV = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
