@@ -1,4 +1,4 @@
-"""Data-quality rules, the ingestion stamp and the unified output contract."""
+"""Data-quality rules, the ingestion stamp and the unified output schema check."""
 
 from __future__ import annotations
 

@@ -139,7 +139,7 @@ def title_search(spark: SparkSession, input_dir: str, query: str = "starfall") -
 
 
 def unified_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the published table's schema with the unified contract, one row per column."""
+    """Compare the published table's schema with the unified schema, one row per column."""
     schema = spark.read.parquet(table_path(input_dir, "published_films")).schema
     return spark.createDataFrame(
         schema_report(schema), "column_name string, expected_type string, found_type string, ok boolean"

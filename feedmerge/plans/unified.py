@@ -6,7 +6,7 @@ Stages, each usable on its own:
 2. full outer merge on (unified_title, year),
 3. domestic gross by source precedence (box office, else audience),
 4. quality rules: year >= 1888 and budget NULL or >= 0, applied after the merge,
-5. the 11-column output contract.
+5. the 11-column output schema, checked.
 
 ``current`` variants first reduce each feed to its latest record per film
 key, so re-sends and loader retries do not multiply rows.
@@ -123,7 +123,7 @@ def released(parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def finish(merged: DataFrame) -> DataFrame:
-    """Settle the gross, apply the rules and check the output contract."""
+    """Settle the gross, apply the rules and check the output schema."""
     return require_schema(valid_rows(settle_gross(merged)))
 
 

@@ -21,7 +21,7 @@ def feeds(spark, critic=(), audience=(), domestic=(), international=(), budget=(
 
 
 def test_golden_three_films(spark):
-    # The three-film sample every feed of the original job's data carries.
+    # Made-up sample for the test: three films in every feed; the two domestic grosses of the first differ.
     f = feeds(
         spark,
         critic=[("Inception", "2010", "87", "8.2", "200"), ("The Dark Knight", "2008", "94", "8.8", "250"),
