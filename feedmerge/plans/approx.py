@@ -12,7 +12,6 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedmerge.functions.keys import title_key, year_key
 from feedmerge.plans.feed_reports import keyed_rows

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmerge.functions.keys import strict_bigint
-from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, FEEDS_BY_NAME, INTERNATIONAL, Feed
+from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, INTERNATIONAL, Feed
 
 # The pandas UDF below is shipped by value, so Python workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,10 +84,6 @@ def _field(i: int) -> Column:
     return F.col(f"__f.c{i}")
 
 
-def _nulls(names, kind: str = "string") -> list[Column]:
-    return [F.lit(None).cast(kind).alias(n) for n in names]
-
-
 def csv_feed_scan(files: DataFrame) -> DataFrame:
     """Rows of the critics, domestic, international and budget files, bound by position."""
     recs = csv_records(files)
@@ -214,6 +210,3 @@ def broken_json_files(files: DataFrame) -> DataFrame:
     classified = audience.select("path", _classify_udf(F.col("body")).alias("c"))
     return classified.where(F.col("c.reason").isNotNull()).select("path", "c.reason", "c.records")
 
-
-def feed_of(name: str) -> Feed:
-    return FEEDS_BY_NAME[name]

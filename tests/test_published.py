@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from feedmerge.plans import published as P
 from feedmerge.plans import published_sql as Q
-from feedmerge.plans import unified as U
 from feedmerge.plans.unified_sql import UNIFIED_VIEW_SQL
 from feedmerge.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from feedmerge.sinks.publish import publish_version, read_current, read_table, write_snapshot
