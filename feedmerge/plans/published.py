@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 from feedmerge.functions.keys import title_key
 from feedmerge.operators.quality import schema_report
 from feedmerge.plans.film_reports import preview
-from feedmerge.plans.unified import current_unified_view, unified_view
+from feedmerge.plans.unified import current_unified_view, unified, unified_view
 from feedmerge.schemas import METRIC_COLUMNS, UNIFIED_COLUMNS
 from feedmerge.session import fresh_location
 from feedmerge.sinks.publish import publish_version, read_current, read_table, replace_years, write_snapshot
 from feedmerge.sources.feeds import read_published, table_path
+from feedmerge.sources.files import read_feed_files
 
 KEY = ["unified_title", "year"]
 
@@ -22,16 +23,26 @@ def published_films(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_published(spark, table_path(input_dir, "published_films"))
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None, show: bool = True) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    show: bool = True,
+    delivered_files: bool = False,
+) -> DataFrame:
     """The daily job: unified view of ``input_dir`` published to ``output_dir`` as a year-partitioned snapshot.
 
+    ``input_dir`` holds the feed tables, or with ``delivered_files`` the five
+    delivered files (``critics.csv``, ``audience/audience.json``,
+    ``box_domestic.csv``, ``box_international.csv``, ``financials.csv``).
     The snapshot replaces whatever ``output_dir`` held; rerunning on the same
     input gives the same table, and a rerun after a stopped run completes it.
     The preview is read from the written table, so the view is computed once.
     Returns the published table read back.
     """
     output_dir = output_dir or fresh_location(spark, "full_refresh")
-    write_snapshot(unified_view(spark, input_dir), output_dir)
+    view = unified(read_feed_files(spark, input_dir)) if delivered_files else unified_view(spark, input_dir)
+    write_snapshot(view, output_dir)
     published = read_table(spark, output_dir)
     preview(published, show=show)
     return published
