@@ -46,5 +46,5 @@ def landing_unified(spark: SparkSession, input_dir: str, feed_date=None) -> Data
 def landing_refresh(spark: SparkSession, input_dir: str, feed_date=None, output_dir: str | None = None) -> DataFrame:
     """Parse one feed date's delivered files, publish their unified view by year, return it read back."""
     output_dir = output_dir or fresh_location(spark, "landing_refresh")
-    write_snapshot(landing_unified(spark, input_dir, feed_date), output_dir)
+    write_snapshot(landing_unified(spark, input_dir, feed_date), output_dir, balanced=True)
     return read_table(spark, output_dir)

@@ -42,7 +42,8 @@ def full_refresh(
     """
     output_dir = output_dir or fresh_location(spark, "full_refresh")
     view = unified(read_feed_files(spark, input_dir)) if delivered_files else unified_view(spark, input_dir)
-    write_snapshot(view, output_dir)
+    # One folder per year; adaptive rebalancing may split a very large year over several writers.
+    write_snapshot(view, output_dir, balanced=True)
     published = read_table(spark, output_dir)
     preview(published, show=show)
     return published

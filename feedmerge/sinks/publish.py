@@ -31,9 +31,12 @@ def write_snapshot(df: DataFrame, location: str, balanced: bool = False) -> None
 
 
 def replace_years(df: DataFrame, location: str) -> None:
-    """Overwrite only the year folders that ``df`` has rows for; other years stay as they were."""
+    """Overwrite only the year folders that ``df`` has rows for; other years stay as they were.
+
+    Rows are rebalanced by year, so a very large year may be written by several tasks.
+    """
     (
-        df.repartition("year")
+        cluster_by_year(df, balanced=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
