@@ -11,12 +11,10 @@ from feedmerge.operators.quality import budget_rule as budget_ok
 from feedmerge.operators.quality import rejection_reasons, stamp, valid_rows, year_rule
 from feedmerge.operators.topk import top_n_per_group
 from feedmerge.plans.unified import (
+    current_merged,
     current_unified_view,
     gross_precedence,
-    latest_conformed,
-    merge_providers,
     provider_merge,
-    released,
     unified_view,
 )
 from feedmerge.schemas import UNIFIED_COLUMNS
@@ -246,7 +244,7 @@ def ingestion_stamp(spark: SparkSession, input_dir: str, run_time=None) -> DataF
 
 def gross_source_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per year of current films: where the domestic gross comes from (box office, audience fallback, none)."""
-    merged = valid_rows(merge_providers(released(latest_conformed(read_feeds(spark, input_dir))), split=False))
+    merged = valid_rows(current_merged(read_feeds(spark, input_dir)))
     p2, p3 = F.col("domestic_gross_p2"), F.col("domestic_gross_p3")
     return merged.groupBy("year").agg(
         F.count(F.lit(1)).alias("films"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.operators import conform as C
-from feedmerge.operators.latest import latest_per_key
+from feedmerge.operators.latest import latest_merge, latest_per_key
 from feedmerge.operators.merge import MIN_SPLIT_ROWS, find_hot_keys, outer_merge, prefer
 from feedmerge.operators.quality import require_schema, valid_rows, year_rule
 from feedmerge.schemas import DELIVERY_FIELDS, KEY, UNIFIED_COLUMNS
@@ -132,13 +132,23 @@ def unified(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> Da
     return finish(merged_feeds(feeds, split_rows, released_only=True))
 
 
-def current_unified(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The unified view of each feed's latest record per film key.
+def current_merged(feeds: Mapping[str, DataFrame], released_only: bool = True) -> DataFrame:
+    """Each feed's latest record per film key, merged: one aggregation and one shuffle.
 
-    After the reduction a feed holds at most one row per complete key, so no
-    key can be hot and the plain join chain is used.
+    Every feed contributes at most one row per complete key, so the merge is
+    a single grouping with a partial ``max`` per feed; a hot key is reduced
+    map-side like any other. Rows failing the year rule are left out first.
     """
-    return finish(merge_providers(released(latest_conformed(feeds)), split=False))
+    parts = conformed(feeds, keep=["delivered_at", "source_file", "record_no"])
+    if released_only:
+        parts = released(parts)
+    merged = latest_merge([parts[n] for n in ORDER if n in parts])
+    return merged.select(*[c for c in MERGED_COLUMNS if c in merged.columns])
+
+
+def current_unified(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The unified view of each feed's latest record per film key."""
+    return finish(current_merged(feeds))
 
 
 def _restricted(spark: SparkSession, input_dir: str, predicate: Column) -> dict[str, DataFrame]:
