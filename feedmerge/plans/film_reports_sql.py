@@ -16,9 +16,10 @@ from {_CU} group by year
 YEARLY_GROSS_ROLLUP_SQL = f"""
 with d as (select *, cast(year - year % 10 as int) as decade from {_CU})
 select case grouping(decade, year) when 0 then 'year' when 1 then 'decade' else 'total' end as level,
-       decade, year, count(*) as films, sum(domestic_gross) as domestic_gross,
-       sum(international_gross) as international_gross, sum(production_budget) as production_budget,
-       sum(marketing_spend) as marketing_spend
+       decade, year, count(*) as films, cast(sum(domestic_gross) as bigint) as domestic_gross,
+       cast(sum(international_gross) as bigint) as international_gross,
+       cast(sum(production_budget) as bigint) as production_budget,
+       cast(sum(marketing_spend) as bigint) as marketing_spend
 from d group by rollup (decade, year)
 """
 
@@ -60,7 +61,8 @@ from {_CU} where critic_score_pct is not null group by all
 """
 
 INTERNATIONAL_SHARE_BY_YEAR_SQL = f"""
-select year, count(*) as films, sum(domestic_gross) as domestic_total, sum(international_gross) as international_total,
+select year, count(*) as films, cast(sum(domestic_gross) as bigint) as domestic_total,
+       cast(sum(international_gross) as bigint) as international_total,
        case when sum(domestic_gross) + sum(international_gross) <> 0
             then sum(international_gross) / (sum(domestic_gross) + sum(international_gross)) end as international_share
 from {_CU} where domestic_gross is not null and international_gross is not null group by year
