@@ -117,3 +117,11 @@ def test_unified_with_sampled_hot_keys_matches_plain(spark):
               audience=hot + [("Other", "2021", 1.0, 1, 1)], domestic=[("Hot", "2020", 5)], budget=[("Hot", "2020", 1, 1)])
     assert_same_rows(rows_of_spark(unified(f, split_rows=25)), rows_of_spark(unified(f, split_rows=10**9)))
     assert len(rows_of_spark(unified(f, split_rows=25))) == 401
+
+
+def test_views_shuffle_once(spark, odd):
+    from feedmerge.plans.unified import current_unified_view, unified_view
+
+    for view in (unified_view(spark, odd), current_unified_view(spark, odd)):
+        plan = view._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, plan
