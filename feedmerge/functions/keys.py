@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Characters U+0000 to U+0020: what a Java String.trim() removes at both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# \z is the very end; $ would also match before a last line terminator such as U+0085.
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # ASCII whitespace as Java's \s defines it: space, tab, LF, VT, FF, CR.
 _ASCII_SPACE = r"\t\n\x0B\f\r "
 _NOT_KEY_CHAR = r"[^\p{L}\p{N}" + _ASCII_SPACE + r"]"
@@ -30,9 +31,9 @@ _SPACE_RUN = r"[" + _ASCII_SPACE + r"]+"
 
 # A lenient integer: optional sign, then digits with an optional fraction or a bare fraction,
 # surrounded only by characters U+0000 to U+0020 or U+007F.
-_LENIENT_INT = r"^[\x00-\x20\x7f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]*))[\x00-\x20\x7f]*$"
+_LENIENT_INT = r"^[\x00-\x20\x7f]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]*))[\x00-\x20\x7f]*\z"
 # A decimal floating point number with optional sign, fraction and exponent.
-_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,7 +62,7 @@ def year_key(c: Column | str) -> Column:
 def lenient_int(c: Column | str) -> Column:
     """Text to int the lenient way: edge controls trimmed, fraction truncated toward zero, junk NULL."""
     number = F.regexp_extract(_col(c), _LENIENT_INT, 1)
-    whole = F.regexp_replace(number, r"\.[0-9]*$", "")
+    whole = F.regexp_replace(number, r"\.[0-9]*\z", "")
     return (
         F.when(number == "", F.lit(None).cast("int"))
         .when(whole.isin("", "+", "-"), F.lit(0))
@@ -78,7 +79,7 @@ def lenient_double(c: Column | str) -> Column:
 def strict_bigint(c: Column | str) -> Column:
     """Text to bigint accepting only an optional minus and digits (no spaces, no fraction)."""
     col = _col(c)
-    return F.when(col.rlike(r"^-?[0-9]+$"), col.try_cast("bigint"))
+    return F.when(col.rlike(r"^-?[0-9]+\z"), col.try_cast("bigint"))
 
 
 def _loose(text: str | None) -> str | None:

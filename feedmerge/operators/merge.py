@@ -1,4 +1,4 @@
-"""Full outer merge of conformed feeds on the film key, with a split for hot keys.
+"""Full outer merge of conformed feeds on the film key, one plan for keys of any size.
 
 Semantics (those of a chain of ``full_outer`` joins on a list of key names):
 for every key, each combination of one row from every frame that holds the
@@ -7,81 +7,36 @@ match nothing and stay single; ``""`` matches ``""``. The result does not
 depend on the join order.
 
 Plan: a chain of full outer sort-merge joins reshuffles every intermediate
-result, because the coalesced key of a full outer join is a new column (two
-exchanges per join). ``cogroup_merge`` instead shuffles the union of all
-frames once, gathers each key's rows per frame and expands their product
-with ``explode_outer``.
-
-Skew: gathering a key in one task is only safe while the key is small. Keys
-that hold more than ``split_rows`` rows of some frame (one trending film
-re-sent all day long) take another path: the bigger side of each join is
-split into salt buckets by a hash of the row and the other side is
-replicated once per bucket, then joined on (key, salt) with a left join.
-Every big-side row meets every small-side row of its key exactly once, so
-the result is unchanged. With the default budget (all input rows divided by
-the shuffle partition count) there are fewer than ``frames x partitions``
-hot keys, so the hot-key table has a proven size bound and is broadcast.
+result, because the coalesced key of a full outer join is a new column. The
+merge instead shuffles the union of all frames once, gathers each group's rows
+per frame and expands their product with ``explode_outer``.
+
+A group is a key, or a part of one. Where a frame holds more than ``group_rows``
+rows of a key, these are dealt into buckets by a hash of the row, and the other
+frames' rows of that key are copied to every bucket; with several such frames the
+groups are the combinations of their buckets. Every combination of rows still
+meets exactly once, and no group gathers more than about ``group_rows`` rows of a
+frame, whatever the size of the input.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmerge.schemas import KEY
+from feedmerge.session import fresh_location
 
-_SALT = "__salt"
-_BUCKETS = "__buckets"
-# Upper bound on salt buckets for one key; beyond it buckets only grow larger.
-MAX_SALT = 4096
-# Keys below this many rows are never split, whatever the data size.
-MIN_SPLIT_ROWS = 200_000
+# Rows of one frame and key that are gathered together.
+GROUP_ROWS = 20_000
 
 
-def full_outer_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
-    """Plain left-to-right chain of full outer equi-joins on ``keys``."""
-    return reduce(lambda acc, f: acc.join(f, list(keys), "full_outer"), frames)
-
-
-def cogroup_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
-    """The same merge as ``full_outer_merge`` with a single shuffle.
-
-    All frames are unioned (each row wrapped in its frame's struct column),
-    grouped once by key, and every key's per-frame row lists are expanded
-    with ``explode_outer`` one after another, which yields the product of
-    the non-empty lists and NULLs for empty ones. Rows with a NULL key part
-    are each given a group of their own and so come out alone. Each key's rows are gathered in one task, so
-    callers route keys above their per-task budget elsewhere (see
-    ``outer_merge``).
-    """
-    keys = list(keys)
-    values = [[c for c in f.columns if c not in keys] for f in frames]
-    types = [T.StructType([f.schema[c] for c in cols]) for f, cols in zip(frames, values)]
-    wrapped = []
-    for i, f in enumerate(frames):
-        cols = [
-            (F.struct(*[F.col(c) for c in values[i]]) if j == i else F.lit(None).cast(types[j])).alias(f"__r{j}")
-            for j in range(len(frames))
-        ]
-        wrapped.append(f.select(*keys, *cols))
-    union = reduce(DataFrame.unionByName, wrapped)
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    # A row with a NULL key part gets a group of its own (a row id), so it comes back out alone; any
-    # grouping of such rows gives the same output, so the id need not be stable across task retries.
-    alone = F.when(~complete, F.monotonically_increasing_id()).alias("__alone")
-    grouped = union.groupBy(*keys, alone).agg(
-        *[F.collect_list(f"__r{j}").alias(f"__r{j}") for j in range(len(frames))]
-    )
-    for j in range(len(frames)):
-        others = [c for c in grouped.columns if c != f"__r{j}" and c != "__alone"]
-        grouped = grouped.select(*others, F.explode_outer(f"__r{j}").alias(f"__r{j}"))
-    flat = [F.col(f"__r{j}.{c}").alias(c) for j in range(len(frames)) for c in values[j]]
-    return grouped.select(*keys, *flat)
+def _complete(keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
 def prefer(df: DataFrame, out: str, ordered: Sequence[str], drop: bool = True) -> DataFrame:
@@ -98,128 +53,73 @@ def key_counts(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFr
     """
     tagged = [f.select(*keys, F.lit(i).alias("__frame")) for i, f in enumerate(frames)]
     union = reduce(DataFrame.unionByName, tagged)
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
-        union.where(not_null)
+        union.where(_complete(keys))
         .groupBy(*keys)
         .agg(*[F.count(F.when(F.col("__frame") == i, 1)).alias(f"n{i}") for i in range(len(frames))])
     )
 
 
-def default_split_rows(spark: SparkSession, frames: Sequence[DataFrame]) -> int:
-    """Per-task row budget: all input rows over the shuffle partition count, at least MIN_SPLIT_ROWS."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = sum(f.count() for f in frames)
-    return max(MIN_SPLIT_ROWS, math.ceil(total / max(partitions, 1)))
-
-
-def _step_plan(hot_rows, step: int, split_rows: int):
-    """Salt buckets for join ``step`` (frames[0..step-1] against frames[step]) per hot key."""
-    plan = []
-    for row in hot_rows:
-        counts = [row[f"n{i}"] for i in range(step + 1)]
-        left_counts = counts[:step]
-        left = math.prod(max(c, 1) for c in left_counts) if any(left_counts) else 0
-        right = counts[step]
-        buckets = min(MAX_SALT, math.ceil(max(left, right) / split_rows))
-        if buckets > 1:
-            plan.append((row, buckets, left >= right))
-    return plan
-
-
-def _salted(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Rows of hot keys, each assigned to one bucket by a hash of the whole row."""
-    return df.join(F.broadcast(hot), list(keys), "inner").withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(_BUCKETS)).cast("int")
-    ).drop(_BUCKETS)
-
-
-def _replicated(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Rows of hot keys, copied once into every bucket."""
-    return df.join(F.broadcast(hot), list(keys), "inner").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1))
-    ).drop(_BUCKETS)
-
-
-def _join_step(left: DataFrame, right: DataFrame, keys: Sequence[str], plan, key_schema) -> DataFrame:
-    spark = left.sparkSession
-    if not plan:
-        return left.join(right, list(keys), "full_outer")
-    schema = T.StructType(list(key_schema.fields) + [T.StructField(_BUCKETS, T.LongType())])
-    salt_left = spark.createDataFrame(
-        [tuple(r[k] for k in keys) + (b,) for r, b, big_left in plan if big_left], schema
-    )
-    salt_right = spark.createDataFrame(
-        [tuple(r[k] for k in keys) + (b,) for r, b, big_left in plan if not big_left], schema
-    )
-    hot_keys = salt_left.unionByName(salt_right).select(*keys)
-    cold = left.join(F.broadcast(hot_keys), list(keys), "left_anti").join(
-        right.join(F.broadcast(hot_keys), list(keys), "left_anti"), list(keys), "full_outer"
-    )
-    out_cols = cold.columns
-    # Hot keys whose bigger side is the left: every left row is present, so a left join is exact.
-    by_left = _salted(left, keys, salt_left).join(
-        _replicated(right, keys, salt_left), list(keys) + [_SALT], "left"
-    )
-    by_right = _salted(right, keys, salt_right).join(
-        _replicated(left, keys, salt_right), list(keys) + [_SALT], "left"
-    )
-    return reduce(
-        DataFrame.unionByName,
-        [cold, by_left.select(*out_cols), by_right.select(*out_cols)],
-    )
+def _large_keys(frames: Sequence[DataFrame], keys: Sequence[str], group_rows: int) -> DataFrame:
+    """Keys with more than ``group_rows`` rows in a frame: ``buckets`` of each frame and which frames hold the key.
 
-
-def find_hot_keys(
-    key_frames: Sequence[DataFrame], keys: Sequence[str], split_rows: int, fraction: float = 1.0
-) -> list:
-    """Keys with more than ``split_rows`` rows in some frame, from frames sampled at ``fraction``.
-
-    Returns rows of ``keys`` + ``n0 ..`` with counts scaled back to the full
-    data. A key missed or added near the threshold only changes how the join
-    is split, never its result. With ``split_rows`` at least the input rows
-    over the partition count there are fewer than ``frames x partitions``
-    such keys, so the list is small.
+    Written once, so that Spark knows the table's size and sends it to all tasks
+    only if it is small.
     """
-    counts = key_counts(key_frames, keys)
-    n = [f"n{i}" for i in range(len(key_frames))]
-    busiest = F.greatest(*[F.col(c) for c in n])
-    scaled = [F.ceil(F.col(c) / F.lit(fraction)).cast("long").alias(c) for c in n]
-    return counts.where(busiest > split_rows * fraction).select(*keys, *scaled).collect()
-
-
-def outer_merge(
-    frames: Sequence[DataFrame],
-    keys: Sequence[str] = KEY,
-    split_rows: int | None = None,
-    split_hot_keys: bool = True,
-    hot_rows: list | None = None,
-) -> DataFrame:
-    """Full outer merge of ``frames`` on ``keys``, splitting hot keys across tasks.
-
-    ``split_rows`` is the most rows of one key a join task should take; by
-    default it is derived from the input size. ``hot_rows`` are the hot keys
-    with their per-frame counts (see ``find_hot_keys``); when absent they are
-    found by one exact aggregation over the frames' keys. With no hot keys
-    the plan is the plain join chain.
+    n = [F.col(f"n{i}") for i in range(len(frames))]
+    large = key_counts(frames, keys).where(F.greatest(*n) > group_rows)
+    buckets = F.array(*[F.greatest(F.ceil(c / group_rows), F.lit(1)).cast("long") for c in n])
+    table = large.select(*keys, buckets.alias("__buckets"), F.array(*[c > 0 for c in n]).alias("__held"))
+    location = fresh_location(table.sparkSession, "large_keys")
+    table.write.parquet(location)
+    return table.sparkSession.read.schema(table.schema).parquet(location)
+
+
+def _dealt(union: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row in every group it belongs to, numbered ``__group`` within its key."""
+    joined = union.join(large, list(keys), "left")
+    buckets, frame = F.col("__buckets"), F.col("__frame")
+    product = lambda part: F.aggregate(part, F.lit(1).cast("long"), lambda a, b: a * b)
+    own = F.get(buckets, frame)
+    stride = product(F.slice(buckets, 1, frame))
+    mine = F.pmod(F.xxhash64(*[c for c in union.columns if c.startswith("__r")]), own)
+    groups = F.filter(F.sequence(F.lit(0).cast("long"), product(buckets) - 1), lambda g: F.pmod(F.floor(g / stride), own) == mine)
+    return joined.withColumn("__group", F.explode(F.when(buckets.isNull(), F.array(F.lit(0).cast("long"))).otherwise(groups))).drop("__buckets")
+
+
+def outer_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY, group_rows: int | None = GROUP_ROWS) -> DataFrame:
+    """Full outer merge of ``frames`` on ``keys``.
+
+    Counts the rows of every key first, to split those above ``group_rows``;
+    None leaves that out, for frames known to have few rows of each key.
     """
-    frames = list(frames)
+    frames, keys = list(frames), list(keys)
     if len(frames) < 2:
         return frames[0]
-    if not split_hot_keys:
-        return cogroup_merge(frames, keys)
-    spark = frames[0].sparkSession
-    if split_rows is None:
-        split_rows = default_split_rows(spark, frames)
-    if hot_rows is None:
-        hot_rows = find_hot_keys(frames, keys, split_rows)
-    if not hot_rows:
-        return cogroup_merge(frames, keys)
-    key_schema = T.StructType([frames[0].schema[k] for k in keys])
-    hot = frames[0].sparkSession.createDataFrame([tuple(r[k] for k in keys) for r in hot_rows], key_schema)
-    cold = cogroup_merge([f.join(F.broadcast(hot), list(keys), "left_anti") for f in frames], keys)
-    acc = frames[0].join(F.broadcast(hot), list(keys), "left_semi")
-    for step in range(1, len(frames)):
-        right = frames[step].join(F.broadcast(hot), list(keys), "left_semi")
-        acc = _join_step(acc, right, keys, _step_plan(hot_rows, step, split_rows), key_schema)
-    return cold.unionByName(acc.select(*cold.columns))
+    values = [[c for c in f.columns if c not in keys] for f in frames]
+    types = [T.StructType([f.schema[c] for c in cols]) for f, cols in zip(frames, values, strict=True)]
+    wrapped = []
+    for i, f in enumerate(frames):
+        cols = [
+            (F.struct(*[F.col(c) for c in values[i]]) if j == i else F.lit(None).cast(types[j])).alias(f"__r{j}")
+            for j in range(len(frames))
+        ]
+        wrapped.append(f.select(*keys, F.lit(i).alias("__frame"), *cols))
+    union = reduce(DataFrame.unionByName, wrapped)
+    rows = [f"__r{j}" for j in range(len(frames))]
+    # Rows with a NULL key part must not meet another frame's; among their own frame's they stay single anyway.
+    alone = F.when(~_complete(keys), F.struct("__frame", F.xxhash64(*rows))).alias("__alone")
+    if group_rows is None:
+        grouped = union.groupBy(*keys, alone)
+    else:
+        union = _dealt(union, _large_keys(frames, keys, group_rows), keys)
+        grouped = union.groupBy(*keys, alone, "__group", "__held")
+    merged = grouped.agg(*[F.collect_list(r).alias(r) for r in rows])
+    if group_rows is not None:
+        # A bucket may have got no row of a frame that holds the key; its NULLs would be false.
+        merged = merged.where(F.col("__held").isNull() | F.forall(F.arrays_zip("__held", F.array(*[F.size(r) for r in rows]).alias("n")), lambda x: ~x["__held"] | (x["n"] > 0)))
+    for r in rows:
+        others = [c for c in merged.columns if c not in (r, "__alone", "__group", "__held")]
+        merged = merged.select(*others, F.explode_outer(r).alias(r))
+    flat = [F.col(f"__r{j}.{c}").alias(c) for j in range(len(frames)) for c in values[j]]
+    return merged.select(*keys, *flat)

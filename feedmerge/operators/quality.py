@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmerge.schemas import UNIFIED_SCHEMA
+from feedmerge.timeutil import utc_timestamp
 
 YEAR_FLOOR = 1888  # the first year a film can have been released
 
@@ -54,8 +55,8 @@ def rejection_reasons() -> Column:
 
 
 def stamp(df: DataFrame, run_time=None, column: str = "ingestion_timestamp") -> DataFrame:
-    """Add the run time to every row; ``run_time`` defaults to the query's current timestamp."""
-    value = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
+    """Add the run time (UTC) to every row; ``run_time`` defaults to the query's current timestamp."""
+    value = F.current_timestamp() if run_time is None else utc_timestamp(run_time)
     return df.withColumn(column, value)
 
 

@@ -233,12 +233,15 @@ def duplicate_key_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def join_fanout_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per complete key, rows in each feed and the merged rows their product gives, when above 1."""
+    """Per complete key, rows in each feed and the merged rows their product gives, when above 1.
+
+    A product beyond a bigint is NULL, and its key stays in the report.
+    """
     counts = key_presence(spark, input_dir)
     product = reduce(
-        lambda a, b: a * b, [F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(1)) for c in PRESENCE_COLUMNS]
+        F.try_multiply, [F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(1)) for c in PRESENCE_COLUMNS]
     )
-    return counts.withColumn("merged_rows", product.cast("bigint")).where(F.col("merged_rows") > 1)
+    return counts.withColumn("merged_rows", product.cast("bigint")).where(F.coalesce(F.col("merged_rows") > 1, F.lit(True)))
 
 
 def feed_coverage_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

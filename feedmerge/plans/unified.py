@@ -15,16 +15,15 @@ key, so re-sends and loader retries do not multiply rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.operators import conform as C
-from feedmerge.operators.latest import latest_merge, latest_per_key
-from feedmerge.operators.merge import MIN_SPLIT_ROWS, find_hot_keys, outer_merge, prefer
+from feedmerge.operators.latest import latest_merge
+from feedmerge.operators.merge import GROUP_ROWS, outer_merge, prefer
 from feedmerge.operators.quality import require_schema, valid_rows, year_rule
-from feedmerge.schemas import DELIVERY_FIELDS, KEY, UNIFIED_COLUMNS
+from feedmerge.schemas import DELIVERY_FIELDS, UNIFIED_COLUMNS
 from feedmerge.sources.feeds import FEEDS, read_feeds
 from feedmerge.timeutil import utc_timestamp
 
@@ -40,70 +39,19 @@ def conformed(feeds: Mapping[str, DataFrame], keep=()) -> dict[str, DataFrame]:
     return {name: C.conform(by_name[name], df, keep) for name, df in feeds.items()}
 
 
-def latest_conformed(feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each feed conformed and reduced to its latest record per film key."""
-    out = {}
-    for name, df in conformed(feeds, keep=DELIVERY).items():
-        metrics = [c for c in df.columns if c not in DELIVERY]
-        out[name] = latest_per_key(df).select(*metrics)
-    return out
-
-
-# Rows of raw feed data sampled to find hot film keys. A key above the split threshold of even a
-# 10^12-row input (total / partitions) still shows up about 100 times in a sample of this size.
-HOT_KEY_SAMPLE_ROWS = 200_000
-
-
-def hot_film_keys(feeds: Mapping[str, DataFrame], split_rows: int | None = None, seed: int = 11):
-    """(hot keys, split_rows) for merging ``feeds`` in merge order, estimated from a sample of raw rows.
-
-    The sample is drawn from raw rows before the key is derived, so the key
-    expressions run on the sample only; Parquet row counts come from file
-    metadata.
-    """
-    by_name = {f.name: f for f in FEEDS}
-    names = [n for n in ORDER if n in feeds]
-    spark = feeds[names[0]].sparkSession
-    per_feed = dict(
-        reduce(DataFrame.unionByName, [feeds[n].select(F.lit(n).alias("feed")) for n in names])
-        .groupBy("feed")
-        .count()
-        .collect()
-    )
-    total = sum(per_feed.values())
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if split_rows is None:
-        split_rows = max(MIN_SPLIT_ROWS, -(-total // max(partitions, 1)))
-    if max(per_feed.values(), default=0) <= split_rows:
-        # No feed has more rows than the budget, so no key can exceed it.
-        return [], split_rows
-    fraction = min(1.0, HOT_KEY_SAMPLE_ROWS / max(total, 1))
-    sampled = [
-        C.keyed(by_name[n], feeds[n] if fraction >= 1.0 else feeds[n].sample(fraction=fraction, seed=seed))
-        for n in names
-    ]
-    return find_hot_keys(sampled, KEY, split_rows, fraction), split_rows
-
-
-def merge_providers(
-    parts: Mapping[str, DataFrame], split_rows: int | None = None, hot: list | None = None, split: bool = True
-) -> DataFrame:
+def merge_providers(parts: Mapping[str, DataFrame], group_rows: int = GROUP_ROWS) -> DataFrame:
     """Full outer merge of the conformed feeds present in ``parts``, in merge order."""
-    frames = [parts[n] for n in ORDER if n in parts]
-    merged = outer_merge(frames, split_rows=split_rows, hot_rows=hot, split_hot_keys=split)
+    merged = outer_merge([parts[n] for n in ORDER if n in parts], group_rows=group_rows)
     return merged.select(*[c for c in MERGED_COLUMNS if c in merged.columns])
 
 
-def merged_feeds(
-    feeds: Mapping[str, DataFrame], split_rows: int | None = None, released_only: bool = False
-) -> DataFrame:
-    """Every row of ``feeds`` conformed and merged, hot keys split across tasks.
+def merged_feeds(feeds: Mapping[str, DataFrame], group_rows: int = GROUP_ROWS, released_only: bool = False) -> DataFrame:
+    """Every row of ``feeds`` conformed and merged.
 
     With ``released_only`` rows failing the year rule are left out before the merge.
     """
-    hot, split_rows = hot_film_keys(feeds, split_rows)
     parts = conformed(feeds)
-    return merge_providers(released(parts) if released_only else parts, split_rows, hot)
+    return merge_providers(released(parts) if released_only else parts, group_rows)
 
 
 def settle_gross(merged: DataFrame) -> DataFrame:
@@ -127,9 +75,9 @@ def finish(merged: DataFrame) -> DataFrame:
     return require_schema(valid_rows(settle_gross(merged)))
 
 
-def unified(feeds: Mapping[str, DataFrame], split_rows: int | None = None) -> DataFrame:
+def unified(feeds: Mapping[str, DataFrame], group_rows: int = GROUP_ROWS) -> DataFrame:
     """The unified view of raw feed DataFrames, every row included."""
-    return finish(merged_feeds(feeds, split_rows, released_only=True))
+    return finish(merged_feeds(feeds, group_rows, released_only=True))
 
 
 def current_merged(feeds: Mapping[str, DataFrame], released_only: bool = True) -> DataFrame:

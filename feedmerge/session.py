@@ -1,20 +1,22 @@
 """Where a job may write its own intermediate and output folders.
 
 Jobs that need a scratch location use the shared folder named by the
-session's ``spark.checkpoint.dir``. Only on a local master, where that
-setting is unset, is a fresh temporary folder made and registered.
+session's ``spark.checkpoint.dir`` or, where it is unset, by the environment
+variable FEEDMERGE_SCRATCH.
 """
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+SCRATCH_VARIABLE = "FEEDMERGE_SCRATCH"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local temporary one only on a local master."""
+    """The session's checkpoint folder."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -22,11 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="feedmerge-checkpoint-")
-    sc.setCheckpointDir(folder)
-    return folder
+    if SCRATCH_VARIABLE in os.environ:
+        sc.setCheckpointDir(os.environ[SCRATCH_VARIABLE])
+        return os.environ[SCRATCH_VARIABLE].rstrip("/")
+    raise RuntimeError(f"set spark.checkpoint.dir or {SCRATCH_VARIABLE} to a folder that all executors share")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:

@@ -3,7 +3,7 @@
 CSV files skip their header whatever its names and bind columns by position
 to the declared schema (PERMISSIVE: short lines padded with NULL, extra
 fields dropped, an unparsable number NULL). The audience file is one JSON
-array read whole (multi-line) with fields bound by name. Nothing is inferred.
+array read whole with fields bound by name. Nothing is inferred.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed, mode: str = "PERMI
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", mode)
+        .option("escape", '"')
         .csv(path)
     )
 

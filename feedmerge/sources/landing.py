@@ -1,14 +1,16 @@
 """Parse delivered feed files (CSV and JSON text held one file per row) with Spark's own parsers.
 
 CSV files: the first line is a header and is skipped whatever its names;
-fields bind by position to the feed's declared schema (``from_csv`` in
-PERMISSIVE mode: short lines padded with NULL, extra fields dropped, empty
+fields split at commas outside double quotes and bind by position to the feed's
+declared schema (short lines padded with NULL, extra fields dropped, empty
 fields NULL); a bigint field that is not an optional minus and digits is NULL.
 
-Audience files: one JSON array of objects, fields bound by name
-(``from_json``): a missing field, a JSON null or a value of another type is
-NULL, unknown fields are ignored. Like the multi-line JSON reader, a body of
-JSON lines yields its first record and a cut-off body yields one all-NULL row.
+Audience files: one JSON array of objects, fields bound by name: a missing
+field, a JSON null or a value of another type is NULL, unknown fields are
+ignored, and an element that is no object gives a row of NULLs. A body of JSON
+lines yields its first record and a cut-off body one all-NULL row. Numbers keep
+their literal text where text is declared, which Spark's JSON functions lose, so
+files are read by Python's parser in Arrow batches.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import json
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +31,6 @@ from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTI
 # The pandas UDF below is shipped by value, so Python workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Widest CSV feed: the critics feed has five fields.
-_MAX_FIELDS = 5
-_RAW_CSV = ", ".join(f"c{i} string" for i in range(_MAX_FIELDS))
-
 SCAN_COLUMNS = [
     "path",
     "feed",
@@ -59,29 +58,35 @@ def file_lines(files: DataFrame) -> DataFrame:
     ).select(
         *[c for c in files.columns if c != "body"],
         (F.col("__pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("__line", "\r$", "").alias("line"),
+        F.regexp_replace("__line", r"\r\z", "").alias("line"),
     )
 
 
 def _is_blank(line: Column) -> Column:
-    return line.rlike(r"^[ \t\x0B\f]*$")
+    return line.rlike(r"^[ \t\x0B\f]*\z")
+
 
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, split at commas outside double quotes, without enclosing quotes.
 
-def field_count(line: Column) -> Column:
-    """Number of fields of a CSV line: commas outside double-quoted runs, plus one."""
-    unquoted = F.regexp_replace(line, r'"[^"]*("|$)', "")
-    return F.size(F.split(unquoted, ",", -1))
+    A doubled quote inside a quoted field is one quote; a quote that is never
+    closed runs to the end of the line and stays in its field.
+    """
+    part = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(part), F.lit(1))
+    quoted = lambda f: f.rlike(r'^"(?:[^"]|"")*+"\z')
+    return F.transform(fields, lambda f: F.when(quoted(f), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """Data lines of CSV files (header and blank lines skipped) with their raw positional fields."""
     lines = file_lines(files.where(F.col("feed").isin([f.name for f in CSV_FEEDS])))
     data = lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
-    return data.withColumn("__f", F.from_csv(F.col("line"), _RAW_CSV, {"mode": "PERMISSIVE"}))
+    return data.withColumn("__f", csv_fields(F.col("line")))
 
 
 def _field(i: int) -> Column:
-    return F.col(f"__f.c{i}")
+    return F.nullif(F.get("__f", F.lit(i)), F.lit(""))
 
 
 def csv_feed_scan(files: DataFrame) -> DataFrame:
@@ -103,19 +108,61 @@ def csv_feed_scan(files: DataFrame) -> DataFrame:
     )
 
 
-def _audience_struct() -> T.StructType:
-    return AUDIENCE.provider_schema
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject)
+
+
+_BIGINT = range(-(2**63), 2**63)
+
+
+def _typed(value, kind: str):
+    """A JSON value as the declared type, or None if it has another."""
+    number = isinstance(value, _Number)
+    if kind == "string":
+        return str(value) if isinstance(value, str) else None
+    if kind == "double":
+        return float(value) if number else None
+    if number and value.lstrip("-").isdigit() and len(value) < 21 and int(value) in _BIGINT:
+        return int(value)
+    return None
+
+
+def audience_records(body: str) -> list[dict]:
+    """The records of a delivered audience file; see the module's description for broken ones."""
+    text = body.strip(" \t\r\n")
+    try:
+        items, end = _decoder().raw_decode(text)
+    except (ValueError, RecursionError):
+        items, end = None, 0
+    if isinstance(items, dict):
+        items = [items]
+    elif not isinstance(items, list) or end != len(text):
+        items = [None]
+    kinds = {f.name: f.dataType.simpleString() for f in AUDIENCE.provider_schema.fields}
+    return [{name: _typed(item.get(name), kind) if isinstance(item, dict) else None for name, kind in kinds.items()} for item in items]
+
+
+@F.arrow_udf(T.ArrayType(AUDIENCE.provider_schema))
+def _records_udf(bodies: pa.Array) -> pa.Array:
+    fields = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
+    record = pa.struct([(f.name, fields[f.dataType.simpleString()]) for f in AUDIENCE.provider_schema.fields])
+    return pa.array([audience_records(b.as_py() or "") for b in bodies], pa.list_(record))
 
 
 def json_feed_scan(files: DataFrame) -> DataFrame:
     """Rows of the audience files: one per array element, fields bound by name."""
     audience = files.where(F.col("feed") == AUDIENCE.name)
-    parsed = F.from_json(F.col("body"), T.ArrayType(_audience_struct()), {"mode": "PERMISSIVE"})
-    # A body that does not parse at all still gives one all-NULL row, as the file reader does.
-    empty_row = F.array(F.lit(None).cast(_audience_struct()))
     extra = [c for c in ("feed_date", "delivered_at") if c in audience.columns]
     rows = audience.select(
-        "path", *extra, F.posexplode(F.coalesce(parsed, empty_row)).alias("__pos", "__r")
+        "path", *extra, F.posexplode(_records_udf(F.col("body"))).alias("__pos", "__r")
     )
     return rows.select(
         "path",
@@ -151,7 +198,7 @@ def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
 def header_mismatch_report(files: DataFrame) -> DataFrame:
     """Per CSV file: its header line, the declared names and whether they are equal."""
     csv = files.where(F.col("feed").isin([f.name for f in CSV_FEEDS]))
-    header = F.regexp_replace(F.regexp_extract(F.col("body"), r"^([^\n]*)", 1), "\r$", "")
+    header = F.regexp_replace(F.regexp_extract(F.col("body"), r"^([^\n]*)", 1), r"\r\z", "")
     expected = F.create_map(*[x for f in CSV_FEEDS for x in (F.lit(f.name), F.lit(expected_header(f)))])[F.col("feed")]
     return csv.select("path", "feed", header.alias("header"), expected.alias("expected")).withColumn(
         "matches", F.col("header") == F.col("expected")
@@ -163,26 +210,26 @@ def malformed_csv_lines(files: DataFrame) -> DataFrame:
     lines = file_lines(files.where(F.col("feed").isin([f.name for f in CSV_FEEDS])))
     expected = F.create_map(*[x for f in CSV_FEEDS for x in (F.lit(f.name), F.lit(len(f.fields)))])[F.col("feed")]
     counted = lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line"))).select(
-        "path", "line_no", field_count(F.col("line")).cast("int").alias("field_count"),
+        "path", "line_no", F.size(csv_fields(F.col("line"))).cast("int").alias("field_count"),
         expected.cast("int").alias("expected_count"), "line",
     )
     return counted.where(F.col("field_count") != F.col("expected_count"))
 
 
 def _classify(body: str) -> tuple[str | None, int]:
-    text = body.strip()
+    text = body.strip(" \t\r\n")
     try:
-        value = json.loads(text)
+        value = _decoder().decode(text)
     except ValueError:
         value = ValueError
     if value is not ValueError:
         return (None, 0) if isinstance(value, list) else ("not_array", 0)
     records = 0
-    for line in text.splitlines():
+    for line in text.split("\n"):
         if not line.strip():
             continue
         try:
-            item = json.loads(line)
+            item = _decoder().decode(line)
         except ValueError:
             return ("unparsable", 0)
         if not isinstance(item, dict):

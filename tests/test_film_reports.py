@@ -84,5 +84,10 @@ def test_preview_is_bounded_subset(spark, odd):
 def test_stamp_is_one_value(spark, sf001):
     df = R.ingestion_stamp(spark, sf001, run_time="2026-01-02 03:04:05")
     assert df.columns[-1] == "ingestion_timestamp"
-    assert df.select("ingestion_timestamp").distinct().count() == 1
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # a time without a zone is UTC in any session
+    try:
+        micros = R.ingestion_stamp(spark, sf001, run_time="2026-01-02 03:04:05").selectExpr("unix_micros(ingestion_timestamp)").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in micros] == [1767323045000000]
     assert "ingestion_timestamp" not in U.unified_view(spark, sf001).columns

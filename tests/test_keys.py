@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from feedmerge.functions.keys import lenient_double, lenient_int, loose_key, strict_bigint, title_key, year_key
 
 TITLE = [
-    ("Inception", "inception"),
-    ("The Dark Knight,", "the dark knight"),
-    ("Parasite (2019)", "parasite 2019"),
-    ("Movie - With - Spaces", "movie with spaces"),
+    ("Kestrel", "kestrel"),
+    ("Nine Bells;", "nine bells"),
+    ("Salt Road [1962]", "salt road 1962"),
+    ("Tide / Stone / Ash", "tide stone ash"),
+    ("Red Fox \x85", "red fox "),
+    ("Red Fox\u2028", "red fox"),
+    ("Red Fox \u2029", "red fox "),
     (None, None),
     ("\tRed\tFox\n", "red fox"),
     ("Red Fox !", "red fox "),
@@ -30,7 +33,7 @@ YEAR = [
     ("2147483647", 2147483647), ("2147483648", None),
 ]
 LENIENT_INT = [
-    ("\t71\n", 71), ("71.9", 71), ("-71.9", -71), (".5", 0), ("71%", None), ("1e2", None), ("2147483648", None),
+    ("71\x85", None), ("71\u2028", None), ("71\n\u2029", None), ("\t71\n", 71), ("71.9", 71), ("-71.9", -71), (".5", 0), ("71%", None), ("1e2", None), ("2147483648", None),
     (" 87 ", 87), ("87.5", 87), ("n/a", None), ("", None), ("8,2", None), ("1,234", None), ("-12", -12),
     ("+5", 5), ("-", None), ("+.", 0), ("5.", 5), ("\x7f42\x7f", 42), ("-2147483648", -2147483648), (None, None),
 ]

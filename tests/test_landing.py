@@ -6,6 +6,7 @@ import json
 
 from feedmerge.plans import landing as J
 from feedmerge.schemas import UNIFIED_COLUMNS
+from feedmerge.sources import landing as L
 from feedmerge.sources.feeds import CSV_FEEDS
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -27,7 +28,7 @@ def _bigint(text):
 
 
 def _fields(line):
-    return next(csv.reader(io.StringIO(line), quotechar='"', escapechar="\\"))
+    return next(csv.reader(io.StringIO(line), quotechar='"'))
 
 
 def expected_csv(rows):
@@ -118,3 +119,42 @@ def test_landing_refresh_publishes_unified_rows(spark, odd, tmp_location):
     assert out.count() == J.landing_unified(spark, odd).count()
     assert out.where("year < 1888 or year is null").count() == 0
     assert set(out.columns) == set(UNIFIED_COLUMNS)
+
+
+def _files(spark, feed, body):
+    return spark.createDataFrame([("p", feed, body)], "path string, feed string, body string")
+
+
+def test_csv_fields_with_odd_quotes(spark):
+    # Deliberately odd lines, made up for the test.
+    lines = ['"Up\\",2010,5', 'x "a, b" y,2011,6', '"say ""hi""",2012,7', '"open,2013,8', 'a,"b,c', ',,', '"",2014,9']
+    want = [("Up\\", "2010", 5), ('x "a, b" y', "2011", 6), ('say "hi"', "2012", 7), ('"open,2013,8', None, None), ("a", '"b,c', None), (None, None, None), (None, "2014", 9)]
+    files = _files(spark, "domestic", "\n".join(["h,h,h", *lines]))
+    got = L.csv_feed_scan(files).orderBy("line_no").select("title", "year", "box_office_gross_usd").collect()
+    assert [tuple(r) for r in got] == want
+    assert {(r.line_no, r.field_count) for r in L.malformed_csv_lines(files).collect()} == {(5, 1), (6, 2)}
+
+
+def test_json_elements_of_every_kind(spark):
+    # Deliberately mistyped values, made up for the test.
+    def scan(body):
+        return [tuple(r)[1:6] for r in L.json_feed_scan(_files(spark, "audience", body)).orderBy("record_no").collect()]
+
+    good, nothing = '{"title": "A", "year": 2010.50, "audience_avg": 7, "audience_count": 5, "domestic_gross": 6}', (None,) * 5
+    row = ("A", "2010.50", 7.0, 5, 6)
+    assert scan(f"[{good}, 5, \"s\", null]") == [row, nothing, nothing, nothing]
+    assert scan('[{"title": true, "year": "1e3", "audience_avg": "NaN", "audience_count": "7", "domestic_gross": 1.5}]') == [(None, "1e3", None, None, None)]
+    assert scan('[{"title": {"x": 1}, "year": 1e3, "domestic_gross": 99999999999999999999}]') == [(None, "1e3", None, None, None)]
+    assert scan(f"{good}\n{good}") == [row]
+    assert scan(f"[{good}, {good[:30]}") == [nothing]
+    assert scan("[]") == []
+
+
+def test_broken_files_are_told_apart(spark):
+    # Deliberately broken bodies, made up for the test.
+    def reason(body):
+        return [(r.reason, r.records) for r in L.broken_json_files(_files(spark, "audience", body)).collect()]
+
+    assert reason('[{"audience_avg": NaN}]') == [("unparsable", 0)]
+    assert reason('{"title": "a\u2028b"}\n{"title": "c\x85d"}\n') == [("json_lines", 2)]
+    assert reason("[1]") == [] and reason("5") == [("not_array", 0)]

@@ -1,7 +1,7 @@
 """Merge semantics on small made-up feeds: unmatched, NULL, duplicate and empty keys, precedence and rules."""
 
 from feedmerge.operators.merge import outer_merge
-from feedmerge.plans.unified import merge_providers, unified
+from feedmerge.plans.unified import conformed, unified
 from feedmerge.schemas import UNIFIED_COLUMNS
 from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, DOMESTIC, INTERNATIONAL
 from tests.compare import assert_same_rows, rows_of_spark
@@ -20,24 +20,20 @@ def feeds(spark, critic=(), audience=(), domestic=(), international=(), budget=(
     }
 
 
-def test_golden_three_films(spark):
-    # Made-up sample for the test: three films in every feed; the two domestic grosses of the first differ.
+def test_three_films_in_every_feed(spark):
+    # Made-up films for the test; the two domestic grosses of the first differ.
     f = feeds(
         spark,
-        critic=[("Inception", "2010", "87", "8.2", "200"), ("The Dark Knight", "2008", "94", "8.8", "250"),
-                ("Parasite", "2019", "96", "9.0", "180")],
-        audience=[("Inception", "2010", 9.1, 1500000, 292576195), ("The Dark Knight", "2008", 9.0, 2500000, 535000000),
-                  ("Parasite", "2019", 8.6, 800000, 53000000)],
-        domestic=[("Inception", "2010", 292000000), ("The Dark Knight", "2008", 535000000), ("Parasite", "2019", 53000000)],
-        international=[("Inception", "2010", 535000000), ("The Dark Knight", "2008", 469000000),
-                       ("Parasite", "2019", 205000000)],
-        budget=[("Inception", "2010", 160000000, 100000000), ("The Dark Knight", "2008", 185000000, 120000000),
-                ("Parasite", "2019", 11400000, 8000000)],
+        critic=[("Copper Lantern", "1997", "41", "5.5", "37"), ("Salt & Thunder", "2003", "66", "6.1", "92"), ("Nine Quiet Bells", "2022", "78", "7.4", "118")],
+        audience=[("copper lantern", "1997", 6.3, 20411, 7100345), ("Salt & Thunder", "2003", 7.2, 88120, 31000777), ("Nine quiet bells", "2022", 8.1, 5120, 990)],
+        domestic=[("Copper Lantern!", "1997", 7000001), ("Salt & Thunder", "2003", 31000777), ("Nine Quiet Bells", "2022", 990)],
+        international=[("Copper Lantern", "1997", 1200), ("Salt & Thunder", "2003", 45000123), ("Nine Quiet Bells", "2022", 64000)],
+        budget=[("Copper Lantern", "1997", 3300000, 410000), ("Salt & Thunder", "2003", 27000000, 9000001), ("Nine Quiet Bells", "2022", 0, 15)],
     )
     want = [
-        ("inception", 2010, 87, 8.2, 200, 9.1, 1500000, 292000000, 535000000, 160000000, 100000000),
-        ("the dark knight", 2008, 94, 8.8, 250, 9.0, 2500000, 535000000, 469000000, 185000000, 120000000),
-        ("parasite", 2019, 96, 9.0, 180, 8.6, 800000, 53000000, 205000000, 11400000, 8000000),
+        ("copper lantern", 1997, 41, 5.5, 37, 6.3, 20411, 7000001, 1200, 3300000, 410000),
+        ("salt thunder", 2003, 66, 6.1, 92, 7.2, 88120, 31000777, 45000123, 27000000, 9000001),
+        ("nine quiet bells", 2022, 78, 7.4, 118, 8.1, 5120, 990, 64000, 0, 15),
     ]
     out = unified(f)
     assert out.columns == UNIFIED_COLUMNS
@@ -86,21 +82,28 @@ def test_duplicate_keys_multiply(spark):
     assert len(rows) == 4
 
 
-def test_hot_key_split_gives_the_same_rows(spark):
-    # One made-up film carries most rows of one feed; splitting it over salt buckets must not change the merge.
-    hot = [("Hot", "2020", float(i % 7), i, i) for i in range(300)]
-    f = feeds(spark, critic=[("Hot", "2020", "1", "1", "1"), ("Cold", "2020", "2", "2", "2"), (None, "2020", "3", "3", "3")],
-              audience=hot + [("Cold", "2020", 1.0, 1, 1), (None, "2020", 1.0, 1, 1)],
-              domestic=[("Hot", "2020", 5), ("Hot", "2020", 6)], budget=[("Hot", "2020", 1, 1)])
-    from feedmerge.plans.unified import conformed
+def joined_rows(frames):
+    """The merge as a chain of full outer joins."""
+    from functools import reduce
 
+    return rows_of_spark(reduce(lambda a, b: a.join(b, ["unified_title", "year"], "full_outer"), frames))
+
+
+def test_split_keys_give_the_rows_of_plain_joins(spark):
+    # One made-up film is large in two feeds, with repeated rows; NULL keys stay single.
+    large = [("Hot", "2020", float(i % 7), i % 50, i % 50) for i in range(120)]
+    f = feeds(spark, critic=[("Hot", "2020", "1", "1", "1"), ("Cold", "2020", "2", "2", "2"), (None, "2020", "3", "3", "3"), (None, "2020", "3", "3", "3")],
+              audience=large + [("Cold", "2020", 1.0, 1, 1), (None, "2020", 1.0, 1, 1)],
+              domestic=[("Hot", "2020", i % 9) for i in range(40)], budget=[("Hot", "2020", 1, 1)])
     parts = conformed(f)
-    plain = rows_of_spark(merge_providers(parts, split_rows=10**9))
-    split = merge_providers(parts, split_rows=20)
-    assert_same_rows(rows_of_spark(split), plain)
-    assert "Generate" in split._jdf.queryExecution().executedPlan().toString()
     frames = [parts[n] for n in ("critic", "audience", "domestic", "international", "budget")]
-    assert_same_rows(rows_of_spark(outer_merge(frames, split_rows=3)), rows_of_spark(outer_merge(frames, split_hot_keys=False)))
+    plain = joined_rows(frames)
+    for group_rows in (3, 25, 10**9):
+        merged = outer_merge(frames, group_rows=group_rows)
+        assert_same_rows(rows_of_spark(merged), plain)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 3 and plan.count("Join") <= 5
+    assert_same_rows(rows_of_spark(outer_merge(frames, group_rows=None)), plain)
 
 
 def test_no_python_in_the_unified_plan(spark, odd):
@@ -110,15 +113,6 @@ def test_no_python_in_the_unified_plan(spark, odd):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_unified_with_sampled_hot_keys_matches_plain(spark):
-    # Made-up feeds where one film dominates the audience feed.
-    hot = [("Hot", "2020", float(i % 5), i, i) for i in range(400)]
-    f = feeds(spark, critic=[("Hot", "2020", "1", "1", "1"), ("Other", "2021", "2", "2", "2")],
-              audience=hot + [("Other", "2021", 1.0, 1, 1)], domestic=[("Hot", "2020", 5)], budget=[("Hot", "2020", 1, 1)])
-    assert_same_rows(rows_of_spark(unified(f, split_rows=25)), rows_of_spark(unified(f, split_rows=10**9)))
-    assert len(rows_of_spark(unified(f, split_rows=25))) == 401
-
-
 def test_views_shuffle_once(spark, odd):
     from feedmerge.plans.unified import current_unified_view, unified_view
 
