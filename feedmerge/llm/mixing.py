@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.llm.stored import stored
 
+SMALL = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -88,11 +89,17 @@ def with_sizes(documents: DataFrame, sources: Column, seed: int) -> DataFrame:
     )
 
 
+def _small(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A table of few rows, sent to every task; more than ``SMALL`` rows are joined like any other table."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= SMALL else table
+
+
 def _shares(sized: DataFrame, flow: dict[str, int], sizes: dict[str, int]) -> DataFrame:
     """By pattern: how often every document is taken whole, the ``turn`` where one more copy ends, and the words of that document."""
     spark = sized.sparkSession
     rows = [(p, *divmod(flow[p], sizes[p])) for p in flow if sizes[p]]
-    needs = spark.createDataFrame(rows, "pattern string, whole long, need long").coalesce(1)
+    needs = _small(spark, rows, "pattern string, whole long, need long")
     # First the bucket of turns in which the need is met, by sums; then the turn, among that bucket's documents.
     sized = sized.withColumn("bucket", F.shiftright("turn", 47))
     order = Window.partitionBy("pattern").orderBy("bucket")
@@ -104,7 +111,7 @@ def _shares(sized: DataFrame, flow: dict[str, int], sizes: dict[str, int]) -> Da
     order = Window.partitionBy("pattern").orderBy("turn")
     last = turns.withColumn("upto", F.sum("words").over(order)).where("upto >= need and upto - words < need")
     cut = {r.pattern: (r.turn, (r.need - r.upto + r.words) // r.rows) for r in last.select("pattern", "turn", "need", "upto", "words", "rows").collect()}
-    return spark.createDataFrame([(p, whole, *cut.get(p, (None, 0))) for p, whole, _ in rows], "pattern string, whole long, last_turn long, last_words long")
+    return _small(spark, [(p, whole, *cut.get(p, (None, 0))) for p, whole, _ in rows], "pattern string, whole long, last_turn long, last_words long")
 
 
 def mixing_plan(sized: DataFrame, weights: Sequence[float] = (1, 2, 3), copies: int = 3) -> tuple[DataFrame, dict[str | None, int], dict[str | None, float]]:
@@ -150,6 +157,6 @@ def document_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{input_dir}/documents.parquet")
     sized = stored(with_sizes(documents, F.array("source"), seed=0).select("doc_id", "source", "size", "pattern", "turn"), "sizes")
     shares, sizes, targets = mixing_plan(sized)
-    sources = spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double")
+    sources = _small(spark, [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double")
     taken = taken_words(sized, shares)
     return taken.join(sources, taken.source.eqNullSafe(sources.source)).select("doc_id", "size", "source_size", "target", "taken")
