@@ -141,7 +141,8 @@ def mixed_documents(documents: DataFrame, sources: Column, weights: Sequence[flo
     quotas are met to the word. Documents without words are in no mix. Repeated
     rows share a place in the order and are cut alike. An empty table stays so.
     """
-    sized = with_sizes(documents, sources, seed)
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text", sources.alias("sources"))
+    sized = with_sizes(rows, F.col("sources"), seed)
     shares, _, _ = mixing_plan(stored(sized.select("pattern", "size", "turn"), "sizes"), weights, copies)
     taken = taken_words(sized, shares).where("taken > 0")
     copy = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
@@ -149,7 +150,7 @@ def mixed_documents(documents: DataFrame, sources: Column, weights: Sequence[flo
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     cut = F.concat_ws("", F.slice(words, 1, F.least(left, "size").cast("int")))
     text = F.when(left < F.col("size"), cut).otherwise(F.col("text"))
-    return copy.withColumn("text", text).select(*documents.columns)
+    return copy.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def document_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def quality_filter(documents: DataFrame, labels: DataFrame, max_labelled: int =
     Good text is that of documents whose ``quality`` in ``labels`` is 1, at most
     ``max_labelled`` labelled ones; the corpus model counts every document. NULL
     and very short texts weigh 0. Repeated rows have the same noise and share
-    their fate. Without labels of both kinds every document stays.
+    their fate; columns with these names are replaced. Without labels of both kinds every document stays.
     """
     sample = stored(labelled_sample(documents, labels, "quality", max_labelled), "labelled")
     ratio = log_chances(sample.where("label = 1")) - log_chances(documents)
