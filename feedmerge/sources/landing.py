@@ -108,6 +108,10 @@ def csv_feed_scan(files: DataFrame) -> DataFrame:
     )
 
 
+# Plain values, so that workers need no other module of this package.
+_AUDIENCE_TYPES = {f.name: f.dataType.simpleString() for f in AUDIENCE.provider_schema.fields}
+
+
 class _Number(str):
     """A JSON number as written."""
 
@@ -146,14 +150,13 @@ def audience_records(body: str) -> list[dict]:
         items = [items]
     elif not isinstance(items, list) or end != len(text):
         items = [None]
-    kinds = {f.name: f.dataType.simpleString() for f in AUDIENCE.provider_schema.fields}
-    return [{name: _typed(item.get(name), kind) if isinstance(item, dict) else None for name, kind in kinds.items()} for item in items]
+    return [{name: _typed(item.get(name), kind) if isinstance(item, dict) else None for name, kind in _AUDIENCE_TYPES.items()} for item in items]
 
 
 @F.arrow_udf(T.ArrayType(AUDIENCE.provider_schema))
 def _records_udf(bodies: pa.Array) -> pa.Array:
     fields = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
-    record = pa.struct([(f.name, fields[f.dataType.simpleString()]) for f in AUDIENCE.provider_schema.fields])
+    record = pa.struct([(name, fields[kind]) for name, kind in _AUDIENCE_TYPES.items()])
     return pa.array([audience_records(b.as_py() or "") for b in bodies], pa.list_(record))
 
 
