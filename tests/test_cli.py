@@ -3,7 +3,7 @@ import os
 import pytest
 
 from feedmerge import cli
-from tests.test_files import GOLDEN, write_folder
+from tests.test_files import MERGED, write_folder
 from tests.compare import assert_same_rows, rows_of_spark
 from feedmerge.sinks.publish import read_table
 
@@ -20,5 +20,5 @@ def test_cli_refresh_from_delivered_files(spark, tmp_path):
     src.mkdir()
     write_folder(str(src))
     cli.main(["--delivered-files", "--no-preview", "--input", str(src), "--output", str(out)])
-    assert_same_rows(rows_of_spark(read_table(spark, str(out))), GOLDEN)
+    assert_same_rows(rows_of_spark(read_table(spark, str(out))), MERGED)
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
