@@ -55,33 +55,38 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Version folders under ``base`` whose write committed (they hold ``_SUCCESS``), oldest first."""
-    fs, root, jvm = _fs(spark, base)
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """Paths of the folders directly under ``location`` in order of their names; none if it doesn't exist."""
+    fs, root, _ = _fs(spark, location)
     if not fs.exists(root):
         return []
-    names = sorted(
-        status.getPath().getName()
-        for status in fs.listStatus(root)
-        if status.isDirectory() and status.getPath().getName().startswith("v")
-    )
-    return [
-        f"{base.rstrip('/')}/{n}"
-        for n in names
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{n}/_SUCCESS"))
-    ]
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    return [f"{location.rstrip('/')}/{name}" for name in names]
+
+
+def delete_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the running job has written itself."""
+    fs, path, _ = _fs(spark, location)
+    fs.delete(path, True)
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    versions = committed_versions(spark, base)
-    return versions[-1] if versions else None
+    """The newest version folder under ``base`` whose write committed (it holds ``_SUCCESS``)."""
+    for location in reversed(subfolders(spark, base)):
+        fs, marker, _ = _fs(spark, f"{location}/_SUCCESS")
+        if location.rpartition("/")[2].startswith("v") and fs.exists(marker):
+            return location
+    return None
 
 
 def publish_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new complete version under ``base``; it becomes current when committed."""
+    """Write ``df`` as a new complete version under ``base``; it becomes current when committed.
+
+    A very large year may be written by several tasks.
+    """
     name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     location = f"{base.rstrip('/')}/{name}"
-    write_snapshot(df, location)
+    write_snapshot(df, location, balanced=True)
     return location
 
 

@@ -1,21 +1,23 @@
-"""Tables kept as hash buckets of film keys, rewritten bucket by bucket as batches arrive.
+"""Tables kept as hash buckets of film keys, of which each batch renews only those it touches.
 
-A batch touches a bounded set of buckets (at most ``buckets``); only those
-are read, merged with the batch and overwritten (dynamic partition
-overwrite). Each touched bucket also gets one marker row, so a bucket whose
-rows all disappear is still overwritten; readers drop the markers.
+A batch writes the new rows of its buckets into new folders, then a new
+version of a small index that names each bucket's folder. Readers follow the
+newest index whose write committed, so a run that stops at any moment leaves
+the table as it was before the batch or as it is after it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmerge.sinks.publish import current_version, delete_folder, subfolders
+
 BUCKET = "bucket"
-MARKER = "__marker"
 DEFAULT_BUCKETS = 64
 
 
@@ -27,65 +29,56 @@ def film_bucket(title: str, year: str, buckets: int, record=("source_file", "rec
     return F.when(complete, by_key).otherwise(by_record).cast("int")
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def read_buckets(spark: SparkSession, location: str, schema, touched: list[int] | None = None) -> DataFrame:
-    """Rows of a bucketed table (markers dropped), optionally only the ``touched`` buckets."""
-    fields = [f for f in schema.fields if f.name not in (BUCKET, MARKER)]
-    full = T.StructType(fields + [T.StructField(BUCKET, T.IntegerType()), T.StructField(MARKER, T.BooleanType())])
-    if not _exists(spark, location):
-        return spark.createDataFrame([], full).drop(MARKER)
-    df = spark.read.schema(full).parquet(location)
-    if touched is not None:
-        df = df.where(F.col(BUCKET).isin(touched))
-    return df.where(~F.col(MARKER)).drop(MARKER)
-
-
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """The distinct buckets of ``rows``: at most the bucket count, collected to plan the rewrite."""
-    return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
-
-
-def rewrite_buckets(
-    spark: SparkSession,
-    location: str,
-    rows: DataFrame,
-    touched: list[int],
-) -> None:
-    """Overwrite the ``touched`` buckets at ``location`` with ``rows`` (which carry a bucket column).
-
-    ``rows`` is checkpointed first, so the write does not read the folder it overwrites.
-    """
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-    null_row = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET]
-    marked = rows.withColumn(MARKER, F.lit(False)).unionByName(
-        markers.select(*null_row, BUCKET, F.lit(True).alias(MARKER))
-    )
-    stable = marked.checkpoint(eager=True)
-    (
-        stable.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(location)
-    )
-
-
-def merge_into_buckets(
-    spark: SparkSession,
-    location: str,
-    batch: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
-) -> list[int]:
-    """Merge ``batch`` (with a bucket column) into the bucketed table: ``reduce(old ∪ batch)`` per touched bucket."""
-    touched = touched_buckets(batch)
-    if not touched:
+class BucketTable:
+    """A bucketed table at ``location``, written by one run at a time."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location.rstrip("/")
+        self.made: set[str] = set()
+
+    def _index(self) -> tuple[str | None, dict[int, str]]:
+        """The current index folder and the folder of each bucket that has rows (one entry a bucket)."""
+        version = current_version(self.spark, f"{self.location}/index")
+        if version is None:
+            return None, {}
+        return version, dict(self.spark.read.schema("bucket int, folder string").parquet(version).collect())
+
+    def read(self, schema: T.StructType, touched: list[int] | None = None) -> DataFrame:
+        """The table's rows with their bucket, optionally only those of the ``touched`` buckets."""
+        full = T.StructType([f for f in schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())])
+        folders = [f for b, f in self._index()[1].items() if touched is None or b in touched]
+        return self.spark.read.schema(full).parquet(*folders) if folders else self.spark.createDataFrame([], full)
+
+    def rewrite(self, rows: DataFrame, touched: list[int]) -> None:
+        """Replace the ``touched`` buckets by ``rows``, which carry their bucket."""
+        target = f"{self.location}/rows/{uuid.uuid4().hex}"
+        rows.withColumn("part", F.col(BUCKET)).repartition("part").write.partitionBy("part").parquet(target)
+        written = {int(path.rpartition("=")[2]): path for path in subfolders(self.spark, target)}
+        before, old = self._index()
+        new = {b: f for b, f in old.items() if b not in touched} | written
+        version = self._commit(before, new)
+        self._forget({before, version, *old.values(), *new.values()}, {version, *written.values()})
+
+    def _commit(self, before: str | None, folders: dict[int, str]) -> str:
+        """Write the next index; it becomes current when Spark marks it complete."""
+        number = int(before.rpartition("/v")[2].partition("-")[0]) + 1 if before else 0
+        version = f"{self.location}/index/v{number:020d}-{uuid.uuid4().hex[:8]}"
+        entries = self.spark.createDataFrame(list(folders.items()), "bucket int, folder string")
+        entries.coalesce(1).write.parquet(version)
+        return version
+
+    def _forget(self, used: set[str | None], written: set[str]) -> None:
+        """Delete folders that this run wrote and neither the current nor the previous version uses."""
+        for folder in self.made - used:
+            delete_folder(self.spark, folder)
+        self.made = (self.made & used) | written
+
+    def merge(self, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> list[int]:
+        """Merge ``batch``, which carries its bucket: each touched bucket becomes ``reduce(old and new rows)``.
+
+        Returns the touched buckets, at most as many as the table has.
+        """
+        touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
+        if touched:
+            self.rewrite(reduce(self.read(batch.schema, touched).unionByName(batch)), touched)
         return touched
-    old = read_buckets(spark, location, batch.drop(BUCKET).schema, touched)
-    merged = reduce(old.unionByName(batch))
-    rewrite_buckets(spark, location, merged, touched)
-    return touched

@@ -2,13 +2,17 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedmerge.plans import feed_reports_sql as FQ
 from feedmerge.plans import landing as J
 from feedmerge.plans.unified_sql import CURRENT_UNIFIED_VIEW_SQL
 from feedmerge.sources.feeds import AUDIENCE, FEEDS, LANDING_SCHEMA, read_feed, read_landing
+from feedmerge.sinks.publish import subfolders
 from feedmerge.streaming import jobs
+from feedmerge.streaming.buckets import BucketTable
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 
@@ -33,6 +37,42 @@ def test_audience_latest_survives_restart(spark, odd, tmp_location):
     assert_same_rows(rows_of_spark(final), rows_of_duck(duck_for(odd), FQ.LATEST_FEED_RECORDS_SQL))
 
 
+def test_table_survives_a_stop_before_the_commit(spark, odd, tmp_location, monkeypatch):
+    src, table, ckpt = (os.path.join(tmp_location, n) for n in ("in", "t", "c"))
+    early, late = _halves(read_feed(spark, odd, AUDIENCE))
+    early.coalesce(1).write.parquet(src)
+    before = rows_of_spark(jobs.run_audience_latest(spark, _stream(spark, src, AUDIENCE.schema), table, ckpt, buckets=4))
+    late.coalesce(1).write.mode("append").parquet(src)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BucketTable, "_commit", stop)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_audience_latest(spark, _stream(spark, src, AUDIENCE.schema), table, ckpt, buckets=4)
+    assert_same_rows(rows_of_spark(jobs.latest_table(spark, table)), before)
+    final = jobs.run_audience_latest(spark, _stream(spark, src, AUDIENCE.schema), table, ckpt, buckets=4)
+    assert_same_rows(rows_of_spark(final), rows_of_duck(duck_for(odd), FQ.LATEST_FEED_RECORDS_SQL))
+
+
+def test_bucket_table_empties_buckets_and_deletes_only_its_own_unused_folders(spark, tmp_location):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "x string, bucket int")
+
+    first = BucketTable(spark, tmp_location)
+    first.rewrite(rows(("a", 0), ("b", 1)), [0, 1])
+    kept = subfolders(spark, f"{tmp_location}/index")
+    second = BucketTable(spark, tmp_location)
+    for text in ("c", "d", "e", "f"):
+        second.rewrite(rows((text, 0)), [0, 1])
+    assert rows_of_spark(second.read(rows().schema)) == [("f", 0)]
+    indexes = subfolders(spark, f"{tmp_location}/index")
+    assert set(kept) < set(indexes) and len(indexes) == 3
+    second.rewrite(rows(), [0])
+    assert second.read(rows().schema).count() == 0
+
+
 def test_unified_upsert_survives_restart_and_replay(spark, odd, tmp_location):
     streams = {}
     lates = {}
@@ -54,7 +94,7 @@ def test_unified_upsert_survives_restart_and_replay(spark, odd, tmp_location):
     assert_same_rows(final, rows_of_duck(duck_for(odd), CURRENT_UNIFIED_VIEW_SQL))
     # Replaying rows already applied (an at-least-once retry of batches) leaves the table unchanged.
     replay = jobs.tagged_feed_stream({f.name: spark.read.schema(f.schema).parquet(lates[f][1]) for f in FEEDS})
-    jobs._upsert_feeds(spark, replay, base, 8)
+    jobs.upsert_feeds(spark, replay, *jobs.feed_tables(spark, base), 8)
     assert_same_rows(rows_of_spark(jobs.unified_table(spark, base)), final)
 
 
