@@ -399,7 +399,9 @@ def audience_momentum(spark: SparkSession, input_dir: str) -> DataFrame:
         "delivered_at",
         "audience_count",
     )
-    records = _distinct_records(rows.where(_both()))
+    # One shuffle by film and delivered file serves the removal of copies and the lookups within a file.
+    delivered = [*KEY, "delivered_at", "source_file"]
+    records = rows.where(_both()).repartition(*delivered).dropDuplicates([*delivered, "record_no"])
     with_prev = previous_value(records, KEY, "audience_count", "previous_count")
     return with_prev.select(
         *KEY,

@@ -4,13 +4,12 @@ The state of a film on feed date d is its row of the current unified view
 built from rows with feed_date <= d. Rebuilding that view for every date
 would repeat the whole job hundreds of times; instead:
 
-1. per feed, film and feed date, the latest record delivered for that date
-   (a partial ``max`` over a struct led by the ordering columns);
-2. a running ``max`` over feed dates gives each feed's latest record as of
-   every date on which that feed sent the film;
-3. the five feeds are lined up on the union of those dates and each carries
-   its last record forward (``last(..., ignorenulls)``);
-4. the unified values and the quality rules are applied per date, and runs
+1. the conformed feeds are grouped once by film and feed date, keeping each
+   feed's latest record delivered for that date (a partial ``max`` over a
+   struct led by the ordering columns);
+2. a running ``max`` over a film's dates gives each feed's latest record as
+   of every date on which any feed sent the film;
+3. the unified values and the quality rules are applied per date, and runs
    of equal states become versions.
 
 Windows are partitioned by film and ordered by date, so they hold at most
@@ -33,27 +32,21 @@ KEY = ["unified_title", "year"]
 ORDER = ["delivered_at", "source_file", "record_no"]
 
 
-def _latest_as_of(df: DataFrame, name: str, metrics: list[str]) -> DataFrame:
-    """(KEY, feed_date, <name>): the feed's latest record for the film among feed dates <= feed_date."""
-    rec = F.struct(*[F.col(c) for c in ORDER], *[F.col(c) for c in metrics])
-    daily = df.groupBy(*KEY, "feed_date").agg(F.max(rec).alias("__day"))
-    running = Window.partitionBy(*KEY).orderBy("feed_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(*KEY, "feed_date", F.max("__day").over(running).alias(name))
-
-
 def film_states(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per film and date on which any feed sent it: present flag and the nine unified values."""
-    parts = conformed(feeds, keep=["feed_date", *ORDER])
-    lines = []
-    for name, df in parts.items():
-        metrics = [c for c in df.columns if c not in KEY and c not in ("feed_date", *ORDER)]
+    records = []
+    for name, df in conformed(feeds, keep=["feed_date", *ORDER]).items():
+        metrics = [c for c in df.columns if c not in (*KEY, "feed_date", *ORDER)]
         valid_key = F.col("unified_title").isNotNull() & (F.col("year") >= 1888)
-        lines.append(_latest_as_of(df.where(valid_key), name, metrics))
-    lined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), lines)
-    names = list(parts)
-    per_date = lined.groupBy(*KEY, "feed_date").agg(*[F.max(n).alias(n) for n in names])
-    carry = Window.partitionBy(*KEY).orderBy("feed_date").rowsBetween(Window.unboundedPreceding, 0)
-    carried = per_date.select(*KEY, "feed_date", *[F.last(n, ignorenulls=True).over(carry).alias(n) for n in names])
+        records.append(df.where(valid_key).select(*KEY, "feed_date", F.struct(*ORDER, *metrics).alias(name)))
+    names = list(feeds)
+    per_date = (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), records)
+        .groupBy(*KEY, "feed_date")
+        .agg(*[F.max(n).alias(n) for n in names])
+    )
+    so_far = Window.partitionBy(*KEY).orderBy("feed_date").rowsBetween(Window.unboundedPreceding, 0)
+    carried = per_date.select(*KEY, "feed_date", *[F.max(n).over(so_far).alias(n) for n in names])
     values = {
         "critic_score_pct": F.col("critic.critic_score_pct"),
         "top_critic_score": F.col("critic.top_critic_score"),
@@ -65,9 +58,6 @@ def film_states(feeds: dict[str, DataFrame]) -> DataFrame:
         "production_budget": F.col("budget.production_budget"),
         "marketing_spend": F.col("budget.marketing_spend"),
     }
-    for n in ("critic", "audience", "domestic", "international", "budget"):
-        if n not in names:
-            carried = carried.withColumn(n, F.lit(None))
     states = carried.select(*KEY, "feed_date", *[values[c].alias(c) for c in METRIC_COLUMNS])
     return states.withColumn("__present", F.coalesce(budget_rule(), F.lit(False)))
 

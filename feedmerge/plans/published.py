@@ -10,7 +10,7 @@ from feedmerge.functions.keys import title_key
 from feedmerge.operators.quality import schema_report
 from feedmerge.plans.film_reports import preview
 from feedmerge.plans.unified import current_unified_view, unified, unified_view
-from feedmerge.schemas import METRIC_COLUMNS, UNIFIED_COLUMNS
+from feedmerge.schemas import METRIC_COLUMNS, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from feedmerge.session import fresh_location
 from feedmerge.sinks.publish import publish_version, read_current, read_table, replace_years, write_snapshot
 from feedmerge.sources.feeds import read_published, table_path
@@ -87,8 +87,11 @@ def upsert_published(spark: SparkSession, input_dir: str, base: str) -> DataFram
 
     The merged table is written as a new version; until that write commits,
     readers see the previous version, so a stopped run never leaves a mix.
+    The view is needed twice, so it is computed once and kept as a file.
     """
-    merged = upserted(read_current(spark, base), current_unified_view(spark, input_dir))
+    current = fresh_location(spark, "upsert_published")
+    current_unified_view(spark, input_dir).write.parquet(current)
+    merged = upserted(read_current(spark, base), spark.read.schema(UNIFIED_SCHEMA).parquet(current))
     return read_table(spark, publish_version(merged, base))
 
 

@@ -145,3 +145,21 @@ def test_fuzzy_pairs_brute_force(spark, odd, keyed):
     got = {(r[0], r[1], r[2]): r[3] for r in M.fuzzy_title_match(spark, odd).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+
+
+def test_fuzzy_pairs_of_short_keys_and_characters_beyond_the_basic_plane(spark):
+    # Made-up titles: U+20000 and its neighbours take two UTF-16 units each.
+    wide = "".join(chr(0x20000 + i) for i in range(12))
+    titles = ["ab", "a b", "abc", "ab c", "abcd", "abc d", "a", "", " ", wide, wide + "x", wide[:6] + "y" + wide[6:]]
+    got = {(r[0], r[1]): r[3] for r in M.similar_pairs(spark.createDataFrame([(t, 2000) for t in titles], "unified_title string, year int")).collect()}
+    want = {}
+    for a, b in combinations(sorted(titles), 2):
+        j = len(_grams(a) & _grams(b)) / len(_grams(a) | _grams(b))
+        if j >= 0.8:
+            want[(a, b)] = j
+    assert got == pytest.approx(want) and (wide, wide + "x") in got
+
+
+def test_key_reports_read_each_feed_once(spark, odd):
+    for report in (M.key_collision_candidates, M.title_entity_clusters):
+        assert report(spark, odd)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5
