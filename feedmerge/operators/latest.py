@@ -10,8 +10,9 @@ key is reduced map-side to one row per task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,39 +46,56 @@ def latest_per_key(
     return df.groupBy(*group).agg(best).select(*[F.col(f"__best.{c}").alias(c) for c in df.columns])
 
 
-def latest_merge(
+def latest_records(
     frames: Sequence[DataFrame],
     keys: Sequence[str] = KEY,
     order: Sequence[str] = ORDER,
     record: Sequence[str] = RECORD,
 ) -> DataFrame:
-    """Merge frames on ``keys`` keeping only each frame's latest row per key, in one aggregation.
+    """Each frame's latest row per key, side by side as structs ``__r0``, ``__r1``, ... in one row per key.
 
-    Equivalent to ``latest_per_key`` on every frame followed by a full outer
-    merge: with at most one row per complete key and frame the merge yields
-    one row per key. Rows with a NULL key part are kept once per record and
-    stay alone. All frames are unioned, grouped once, and each frame's
-    latest row is a partial ``max`` over a struct led by ``order``.
-    Output: ``keys`` then each frame's columns other than ``keys``,
-    ``order`` and ``record``, in frame order.
+    Rows with a NULL key part are kept once per record and stay alone: the
+    columns ``__g_*``, NULL for complete keys, tell them apart. All frames are
+    unioned, grouped once, and each frame's latest row is a partial ``max``
+    over a struct led by ``order``.
     """
-    from functools import reduce
-
     keys, order, record = list(keys), list(order), list(record)
-    values = [[c for c in f.columns if c not in keys and c not in order and c not in record] for f in frames]
     lead = order + [c for c in record if c not in order]
-    types = [
-        T.StructType([f.schema[c] for c in lead] + [f.schema[c] for c in values[i]]) for i, f in enumerate(frames)
-    ]
+    values = [[c for c in f.columns if c not in keys and c not in lead] for f in frames]
+    types = [T.StructType([f.schema[c] for c in lead + values[i]]) for i, f in enumerate(frames)]
     wrapped = []
     for i, f in enumerate(frames):
-        rec = F.struct(*[F.col(c) for c in lead], *[F.col(c) for c in values[i]])
+        rec = F.struct(*[F.col(c) for c in lead + values[i]])
         cols = [(rec if j == i else F.lit(None).cast(types[j])).alias(f"__r{j}") for j in range(len(frames))]
         wrapped.append(f.select(*keys, *[F.col(c) for c in record], F.lit(i).alias("__frame"), *cols))
     union = reduce(DataFrame.unionByName, wrapped)
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    group = [F.col(k) for k in keys] + [F.when(~complete, F.col(c)).alias(f"__g_{c}") for c in record + ["__frame"]]
-    latest = [F.max(F.col(f"__r{i}")).alias(f"__r{i}") for i in range(len(frames))]
-    grouped = union.groupBy(*group).agg(*latest)
-    flat = [F.col(f"__r{i}.{c}").alias(c) for i in range(len(frames)) for c in values[i]]
-    return grouped.select(*keys, *flat)
+    alone = [F.when(~complete, F.col(c)).alias(f"__g_{c}") for c in record + ["__frame"]]
+    return latest_of(union, [*keys, *alone])
+
+
+def latest_of(records: DataFrame, group: Sequence[str | Column]) -> DataFrame:
+    """The latest of each frame's ``__r*`` structs in every group of ``records``."""
+    return records.groupBy(*group).agg(*[F.max(r).alias(r) for r in records.columns if r.startswith("__r")])
+
+
+def flat_records(records: DataFrame, keys: Sequence[str] = KEY, lead: Sequence[str] = ORDER) -> DataFrame:
+    """``keys`` and the fields of every ``__r*`` struct, except those in ``lead``."""
+    fields = [
+        F.col(f"{r}.{c}").alias(c)
+        for r in records.columns
+        if r.startswith("__r")
+        for c in records.schema[r].dataType.names
+        if c not in lead
+    ]
+    return records.select(*keys, *fields)
+
+
+def latest_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
+    """Merge frames on ``keys`` keeping only each frame's latest row per key, in one aggregation.
+
+    Equivalent to ``latest_per_key`` on every frame followed by a full outer
+    merge: with at most one row per complete key and frame the merge yields
+    one row per key. Output: ``keys`` then each frame's value columns, in frame order.
+    """
+    return flat_records(latest_records(frames, keys), keys)

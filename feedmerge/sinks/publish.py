@@ -70,13 +70,16 @@ def delete_folder(spark: SparkSession, location: str) -> None:
     fs.delete(path, True)
 
 
+def committed(spark: SparkSession, base: str) -> list[str]:
+    """The folders directly under ``base`` whose write committed (they hold ``_SUCCESS``), by name."""
+    fs, _, jvm = _fs(spark, base)
+    return [f for f in subfolders(spark, base) if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{f}/_SUCCESS"))]
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
-    """The newest version folder under ``base`` whose write committed (it holds ``_SUCCESS``)."""
-    for location in reversed(subfolders(spark, base)):
-        fs, marker, _ = _fs(spark, f"{location}/_SUCCESS")
-        if location.rpartition("/")[2].startswith("v") and fs.exists(marker):
-            return location
-    return None
+    """The newest committed version folder under ``base``."""
+    versions = [f for f in committed(spark, base) if f.rpartition("/")[2].startswith("v")]
+    return versions[-1] if versions else None
 
 
 def publish_version(df: DataFrame, base: str) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmerge.functions.keys import strict_bigint
-from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, INTERNATIONAL, Feed
+from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, FEEDS, FEEDS_BY_NAME, INTERNATIONAL, Feed
 
 # The pandas UDF below is shipped by value, so Python workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,10 +79,16 @@ def csv_fields(line: Column) -> Column:
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Data lines of CSV files (header and blank lines skipped) with their raw positional fields."""
-    lines = file_lines(files.where(F.col("feed").isin([f.name for f in CSV_FEEDS])))
-    data = lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
-    return data.withColumn("__f", csv_fields(F.col("line")))
+    """Data lines of CSV files (header and blank lines skipped) with their raw positional fields.
+
+    ``record_no`` counts a file's data lines from 1.
+    """
+    csv = files.where(F.col("feed").isin([f.name for f in CSV_FEEDS]))
+    lines = F.transform(F.split(F.col("body"), "\n"), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    data = F.filter(lines, lambda line, i: (i > 0) & ~_is_blank(line))
+    others = [c for c in files.columns if c != "body"]
+    records = csv.select(*others, F.posexplode(data).alias("__pos", "line"))
+    return records.select(*others, (F.col("__pos") + 1).cast("int").alias("record_no"), csv_fields(F.col("line")).alias("__f"))
 
 
 def _field(i: int) -> Column:
@@ -104,7 +110,8 @@ def csv_feed_scan(files: DataFrame) -> DataFrame:
         F.when(feed.isin(DOMESTIC.name, INTERNATIONAL.name), strict_bigint(_field(2))).alias("box_office_gross_usd"),
         F.when(feed == BUDGET.name, strict_bigint(_field(2))).alias("budget"),
         F.when(feed == BUDGET.name, strict_bigint(_field(3))).alias("marketing"),
-        *[c for c in ("line_no", "feed_date", "delivered_at") if c in recs.columns],
+        "record_no",
+        *[c for c in ("feed_date", "delivered_at") if c in recs.columns],
     )
 
 
@@ -175,29 +182,27 @@ def json_feed_scan(files: DataFrame) -> DataFrame:
     )
 
 
-def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
-    """The five provider feeds parsed from delivered files, under their provider column names."""
+def loaded_rows(files: DataFrame) -> dict[str, DataFrame]:
+    """Parsed rows of delivered files as records of the loaded feeds, delivery columns included."""
     csv_rows = csv_feed_scan(files)
     out = {}
-    for feed in CSV_FEEDS:
-        mine = csv_rows.where(F.col("feed") == feed.name)
-        cols = {
-            CRITIC.name: [
-                F.col("title").alias("movie_title"),
-                F.col("year").alias("release_year"),
-                "critic_score_percentage",
-                "top_critic_score",
-                "total_critic_reviews_counted",
-            ],
-            DOMESTIC.name: ["title", "year", "box_office_gross_usd"],
-            INTERNATIONAL.name: ["title", "year", "box_office_gross_usd"],
-            BUDGET.name: ["title", "year", "budget", "marketing"],
-        }[feed.name]
-        out[feed.name] = mine.select(*cols)
-    out[AUDIENCE.name] = json_feed_scan(files).select(*AUDIENCE.column_names)
+    for feed in FEEDS:
+        if feed is AUDIENCE:
+            rows = json_feed_scan(files)
+            cols = [F.col(c) for c in feed.column_names]
+        else:
+            rows = csv_rows.where(F.col("feed") == feed.name)
+            first = [F.col("title").alias(feed.title), F.col("year").alias(feed.year)]
+            cols = first + [F.col(c) for c in feed.column_names[2:]]
+        out[feed.name] = rows.select(*cols, F.col("path").alias("source_file"), "record_no", "feed_date", "delivered_at")
     return out
 
 
+def feeds_from_files(files: DataFrame) -> dict[str, DataFrame]:
+    """The five provider feeds parsed from delivered files, under their provider column names."""
+    return {name: rows.select(*FEEDS_BY_NAME[name].column_names) for name, rows in loaded_rows(files).items()}
+
+
 def header_mismatch_report(files: DataFrame) -> DataFrame:
     """Per CSV file: its header line, the declared names and whether they are equal."""
     csv = files.where(F.col("feed").isin([f.name for f in CSV_FEEDS]))

@@ -9,6 +9,9 @@ import pytest
 from feedmerge.plans import approx as A
 from feedmerge.plans import title_matching as M
 from feedmerge.plans.feed_reports_sql import KEYED_ROWS_SQL
+from feedmerge.sources.feeds import read_feeds
+from tests.brute_force import current_view
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import duck_for
 
 
@@ -163,3 +166,10 @@ def test_fuzzy_pairs_of_short_keys_and_characters_beyond_the_basic_plane(spark):
 def test_key_reports_read_each_feed_once(spark, odd):
     for report in (M.key_collision_candidates, M.title_entity_clusters):
         assert report(spark, odd)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5
+
+
+def test_resolved_films_join_each_cluster(spark, odd, sf001):
+    for source in (odd, sf001):
+        clusters = {(r.unified_title, r.year): (r.cluster_title, r.cluster_year) for r in M.title_entity_clusters(spark, source).collect()}
+        got = M.resolved_film_table(spark, source)
+        assert_same_rows(rows_of_spark(got), current_view(read_feeds(spark, source), clusters))

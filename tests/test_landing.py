@@ -130,7 +130,7 @@ def test_csv_fields_with_odd_quotes(spark):
     lines = ['"Up\\",2010,5', 'x "a, b" y,2011,6', '"say ""hi""",2012,7', '"open,2013,8', 'a,"b,c', ',,', '"",2014,9']
     want = [("Up\\", "2010", 5), ('x "a, b" y', "2011", 6), ('say "hi"', "2012", 7), ('"open,2013,8', None, None), ("a", '"b,c', None), (None, None, None), (None, "2014", 9)]
     files = _files(spark, "domestic", "\n".join(["h,h,h", *lines]))
-    got = L.csv_feed_scan(files).orderBy("line_no").select("title", "year", "box_office_gross_usd").collect()
+    got = L.csv_feed_scan(files).orderBy("record_no").select("title", "year", "box_office_gross_usd").collect()
     assert [tuple(r) for r in got] == want
     assert {(r.line_no, r.field_count) for r in L.malformed_csv_lines(files).collect()} == {(5, 1), (6, 2)}
 
