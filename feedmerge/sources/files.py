@@ -9,8 +9,10 @@ array read whole with fields bound by name. Nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, DOMESTIC, INTERNATIONAL, Feed
+from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, INTERNATIONAL, Feed
+from feedmerge.sources.landing import json_feed_scan
 
 # File names of the five feeds inside an input folder.
 FEED_FILES = {
@@ -22,33 +24,27 @@ FEED_FILES = {
 }
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed, mode: str = "PERMISSIVE") -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """A delivered CSV file (or folder of files) bound by position to the feed's provider schema."""
     return (
         spark.read.schema(feed.provider_schema)
         .option("header", True)
         .option("enforceSchema", True)
-        .option("mode", mode)
         .option("escape", '"')
         .csv(path)
     )
 
 
-def read_json_feed(spark: SparkSession, path: str, feed: Feed = AUDIENCE, mode: str = "PERMISSIVE") -> DataFrame:
-    """A delivered JSON-array file (or folder of them) bound by name to the feed's provider schema."""
-    return spark.read.schema(feed.provider_schema).option("multiLine", True).option("mode", mode).json(path)
-
+def read_json_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The delivered audience file (or folder of them), parsed as ``landing.json_feed_scan`` does."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.lit(path).alias("path"), F.lit(AUDIENCE.name).alias("feed"), F.col("value").alias("body")
+    )
+    return json_feed_scan(files).select(*AUDIENCE.column_names)
 
-def read_feed_files(spark: SparkSession, input_dir: str, mode: str = "PERMISSIVE") -> dict[str, DataFrame]:
-    """The five feeds from an input folder of delivered files, keyed by feed name.
 
-    ``mode`` is passed to the readers: ``FAILFAST`` stops on a malformed file
-    instead of keeping what parses.
-    """
-    root = input_dir.rstrip("/")
-    out = {}
-    for name, file in FEED_FILES.items():
-        feed = {f.name: f for f in (CRITIC, AUDIENCE, DOMESTIC, INTERNATIONAL, BUDGET)}[name]
-        path = f"{root}/{file}"
-        out[name] = read_json_feed(spark, path, feed, mode) if feed is AUDIENCE else read_csv_feed(spark, path, feed, mode)
-    return out
+def read_feed_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The five feeds from an input folder of delivered files, keyed by feed name."""
+    paths = {name: f"{input_dir.rstrip('/')}/{file}" for name, file in FEED_FILES.items()}
+    csv = {feed.name: read_csv_feed(spark, paths[feed.name], feed) for feed in CSV_FEEDS}
+    return csv | {AUDIENCE.name: read_json_feed(spark, paths[AUDIENCE.name])}

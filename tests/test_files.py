@@ -5,7 +5,7 @@ import os
 
 from feedmerge.plans.published import full_refresh
 from feedmerge.plans.unified import unified
-from feedmerge.sources.files import read_feed_files
+from feedmerge.sources.files import read_csv_feed, read_feed_files, read_json_feed
 from tests.compare import assert_same_rows, rows_of_spark
 
 # Made-up files for the test: three films in every feed. CSV headers differ from the declared schema,
@@ -60,11 +60,17 @@ def test_refresh_from_files(spark, tmp_path):
     assert sorted(d for d in os.listdir(out) if d.startswith("year=")) == ["year=1988", "year=2006", "year=2017"]
 
 
+def test_an_odd_element_costs_no_other_row(spark, tmp_path):
+    path = tmp_path / "odd.json"
+    path.write_text(json.dumps([AUDIENCE[0], 5, AUDIENCE[1]]))
+    titles = [r.title for r in read_json_feed(spark, str(path)).collect()]
+    assert titles == [AUDIENCE[0]["title"], None, AUDIENCE[1]["title"]]
+
+
 def test_file_readers_agree_with_landing_parsers(spark, odd, tmp_path):
     # Each delivered body written as a file and read by the file readers gives the rows the body parsers give.
     from feedmerge.plans import landing as J
     from feedmerge.sources.feeds import FEEDS_BY_NAME
-    from feedmerge.sources.files import read_csv_feed, read_json_feed
 
     files = spark.read.parquet(f"{odd}/landing_files.parquet").collect()
     for i, f in enumerate(files):
