@@ -26,8 +26,12 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"[0-9a-f]{16,}")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
+OPENSSH = b"openssh-key-v1\0"
+# Base64 whose first byte opens an ASN.1 sequence, or that spells OpenSSH's mark.
+ENCODED = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{40}")
 # An armoured key may break its base64 into lines.
-ENCODED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(rb"(?:\r?\n)?([A-Za-z0-9+/_-]+)")
+PADDING = re.compile(rb"={0,2}")
 LONG_HEX = re.compile(rb"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 
 
@@ -52,8 +56,8 @@ def asn1_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are an RSA, EC or PKCS#8 private key in DER, or an OpenSSH private key."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options
             if at + 4 > len(data):
                 return False
@@ -80,6 +84,44 @@ def decoded(text: bytes) -> bytes:
         return b""
 
 
+def claimed_size(data: bytes) -> int:
+    """How many bytes the ASN.1 item or OpenSSH key at the start of ``data`` says it has."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for before in (0, 0, 0, 4, 0):  # cipher, key derivation and its options; after the number of keys, the public and the private part
+            at += before
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+        return at
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
+def first_bytes(text: bytes, start: int, size: int) -> tuple[bytes, int]:
+    """At most ``size`` bytes of the base64 that begins at ``start``, across line breaks, and where their text ends."""
+    left, end, parts = (4 * size + 2) // 3, start, []
+    while left and (line := LINE.match(text, end)):
+        parts.append(line[1][:left])
+        left, end = left - len(parts[-1]), line.start(1) + len(parts[-1])
+    whole = b"".join(parts)
+    # A text that stops early may leave a single character, which holds no byte.
+    return decoded(whole[:-1] if len(whole) % 4 == 1 else whole), end
+
+
+def encoded_keys(text: bytes) -> list[Span]:
+    """Private keys in base64. Each ends where its own length says, whatever follows."""
+    found, at = [], 0
+    while start := ENCODED.search(text, at):
+        at = start.end()
+        head, _ = first_bytes(text, start.start(), len(text) if start[0].startswith(b"b3Bl") else 6)
+        if (size := claimed_size(head)) > len(text) and not head.startswith(OPENSSH):
+            continue
+        data, end = first_bytes(text, start.start(), size)
+        if is_private_key(data):
+            at = end + len(PADDING.match(text, end)[0])
+            found.append((start.start(), at, "key"))
+    return found
+
+
 def names_algorithm(header: bytes) -> bool:
     try:
         fields = json.loads(decoded(header))
@@ -95,7 +137,7 @@ def find_secrets(text: bytes) -> tuple[list[Span], list[Span]]:
         base += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     base += [(*m.span(), "hex") for m in HEX.finditer(text)]
     more = [(*m.span(), "signed_token") for m in TOKEN.finditer(text) if names_algorithm(m[1])] if b"ey" in text else []
-    more += [(*m.span(), "key") for m in ENCODED.finditer(text) if is_private_key(decoded(m[0]))]
+    more += encoded_keys(text)
     more += [(*m.span(), "key") for m in LONG_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0].decode()))]
     return base, more
 

@@ -102,6 +102,25 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert row.base_sha256 == hashlib.sha256(want.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("after", ["\n-----END PRIVATE KEY-----\n", "\r\n-----END PRIVATE KEY-----", "\nplain words follow", "\nword", " y", ""])
+def test_armoured_keys_end_where_their_length_says(after):
+    # Made-up keys for the test: Ed25519 and P-256 in PKCS#8 need no padding, the others one or two signs.
+    item = lambda tag, *parts: bytes([tag, *([0x81] if len(b"".join(parts)) > 127 else []), len(b"".join(parts))]) + b"".join(parts)
+    field = lambda value: len(value).to_bytes(4, "big") + value
+    number, algorithm = item(2, b"\0"), item(0x30, item(6, b"\x2b\x65\x70"))
+    ed25519 = item(0x30, number, algorithm, item(4, item(4, b"\x11" * 32)))
+    curve = item(0x30, item(6, b"\x2a\x86\x48\xce\x3d\x02\x01"), item(6, b"\x2a\x86\x48\xce\x3d\x03\x01\x07"))
+    p256 = item(0x30, number, curve, item(4, item(0x30, item(2, b"\1"), item(4, b"\x22" * 32), item(0xA1, item(3, b"\0\4" + b"\x33" * 64)))))
+    rsa = [item(0x30, number, *(item(2, b"\x11" * 12) for _ in range(7)), item(2, b"\x11" * n)) for n in (12, 13, 14)]
+    openssh = [b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"\x11" * 51) + field(b"\x22" * n) for n in (136, 137, 138)]
+    assert (len(ed25519), len(p256)) == (48, 138) and {len(k) % 3 for k in rsa} == {len(k) % 3 for k in openssh} == {0, 1, 2}
+    for key in (ed25519, p256, *rsa, *openssh):
+        encoded = base64.b64encode(key).decode()
+        lines = ("\r\n" if "\r" in after else "\n").join(encoded[i : i + 64] for i in range(0, len(encoded), 64))
+        head = "-----BEGIN PRIVATE KEY-----\n"
+        assert find_secrets(f"{head}{lines}{after}".encode())[1] == [(len(head), len(head + lines), "key")]
+
+
 def brute(ids, vectors, query, k=20):
     others = ids != ids[query]
     scores = vectors[others] @ vectors[query]
