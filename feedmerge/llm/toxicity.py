@@ -30,6 +30,9 @@ INSULTS = (
 SECOND_PERSON = "you your yours yourself yourselves ur u"
 LOOK_ALIKES = dict(zip(b"013457@$", b"oieastas", strict=True))
 NEAR = 6
+PARTS = 5
+SHRINK = 3
+Lexicon = tuple[np.ndarray, np.ndarray]  # hashes of words in order, their strengths
 
 
 def _letters() -> np.ndarray:
@@ -87,25 +90,38 @@ def features(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray, strengt
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word of each labelled text once."""
     for batch in batches:
-        labels = batch["label"].to_numpy()
+        labels, parts = batch["label"].to_numpy(), batch["part"].to_numpy()
         for first, data, offsets in text_slices(batch["text"]):
             starts, ends, firsts = word_bounds(plain := _letters()[data], offsets)
             hashes = word_hashes(plain, starts, ends)
             for i in range(len(offsets) - 1):
                 own = np.unique(hashes[firsts[i] : firsts[i + 1]]).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), labels[first + i], np.int32))], names=["word", "label"])
+                label, part = (np.full(len(own), of[first + i], kind) for of, kind in ((labels, np.int32), (parts, np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(label), pa.array(part)], names=["word", "label", "part"])
 
 
-def learned_lexicon(sample: DataFrame, most: int = 2000) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and log odds of the words most typical of labelled toxic texts."""
-    totals = sample.agg(F.sum("label"), F.count("label")).first()
-    toxic, clean = (totals[0] or 0) + 1, totals[1] - (totals[0] or 0) + 1
-    words = sample.mapInArrow(_distinct_words, "word long, label int").groupBy("word").agg(F.sum("label").alias("toxic"), F.count("label").alias("texts"))
-    strength = F.log((F.col("toxic") + 0.1) / toxic) - F.log((F.col("texts") - F.col("toxic") + 0.5) / clean)
-    found = words.where("toxic >= 3").withColumn("strength", strength).where("strength > 0.7").orderBy(F.desc("strength"), "word").limit(most).collect()
-    hashes, strengths = np.array([r.word for r in found], np.int64).view(np.uint64), np.array([r.strength for r in found])
-    order = np.argsort(hashes)
-    return hashes[order], strengths[order]
+def learned_lexicons(sample: DataFrame, most: int = 2000) -> list[Lexicon]:
+    """Words typical of labelled toxic texts: for each part from the texts outside it, and last from all.
+
+    A word's log odds shrink towards 0 the fewer toxic texts hold it.
+    """
+    part = F.col("part")
+    labels = {r.part: (r.toxic, r.texts) for r in sample.groupBy("part").agg(F.sum("label").alias("toxic"), F.count("label").alias("texts")).collect()}
+    words = sample.mapInArrow(_distinct_words, "word long, label int, part long").groupBy("word")
+    outside = lambda held, value: F.sum(F.when(part != held, value).otherwise(0))
+    counts = [c for h in range(PARTS + 1) for c in (outside(h, F.col("label")).alias(f"toxic{h}"), outside(h, F.lit(1)).alias(f"texts{h}"))]
+    words = stored(words.agg(*counts).where(f"toxic{PARTS} > 0"), "words")
+    found = []
+    for held in range(PARTS + 1):
+        all_toxic, all_texts = (sum(n[i] for p, n in labels.items() if p != held) for i in (0, 1))
+        toxic, texts = F.col(f"toxic{held}"), F.col(f"texts{held}")
+        odds = F.log((toxic + 0.1) / (all_toxic + 1)) - F.log((texts - toxic + 0.5) / (all_texts - all_toxic + 1))
+        strength = (odds * toxic / (toxic + SHRINK)).alias("strength")
+        rows = words.select("word", strength).where("strength > 0.7").orderBy(F.desc("strength"), "word").limit(most).collect()
+        hashes, strengths = np.array([r.word for r in rows], np.int64).view(np.uint64), np.array([r.strength for r in rows])
+        order = np.argsort(hashes)
+        found.append((hashes[order], strengths[order]))
+    return found
 
 
 def _each_slice(texts: pa.Array, work) -> np.ndarray:
@@ -115,30 +131,32 @@ def _each_slice(texts: pa.Array, work) -> np.ndarray:
 def toxicity_model(documents: DataFrame, labels: DataFrame, max_labelled: int = LABELLED):
     """A function from a text column to its chance of being toxic, learned from the given labels.
 
-    Uses at most ``max_labelled`` labelled documents. Words are learned from three
-    fifths of them, trees from those and one fifth more, the curve from the last
-    fifth; with few labels no words are learned and all of them serve both steps. Without labels of both
-    kinds every text gets the same score.
+    Uses at most ``max_labelled`` labelled documents, in five parts. A labelled text
+    is described with words learned from the other parts, and the curve is fitted
+    on what trees learned from the other parts say of it; so neither trusts what
+    it has seen itself. Without labels of both kinds every text gets the same score.
     """
-    sample = stored(labelled_sample(documents, labels, "toxic", max_labelled).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(5))), "labelled")
-    enough = sample.where("label = 1 and part = 0").count() >= 20
-    learned, strength = learned_lexicon(sample.where("part > 1")) if enough else (np.empty(0, np.uint64), np.empty(0))
+    sample = stored(labelled_sample(documents, labels, "toxic", max_labelled).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))), "labelled")
+    rate = float(sample.agg(F.avg("label")).first()[0] or 0)
+    if rate in (0, 1):
+        return lambda text: F.lit(rate)
+    *others, (learned, strength) = learned_lexicons(sample)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch["text"]):
-                rows = features(data, offsets, learned, strength)
-                part = batch.slice(row, len(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(list(rows)), part["label"], part["part"]], names=["x", "label", "part"])
+            for held, lexicon in enumerate(others):
+                own = batch.filter(pa.array(batch["part"].to_numpy() == held))
+                for row, data, offsets in text_slices(own["text"]):
+                    rows = features(data, offsets, *lexicon)
+                    part = own.slice(row, len(rows))
+                    yield pa.RecordBatch.from_arrays([pa.array(list(rows)), part["label"], part["part"]], names=["x", "label", "part"])
 
     known = sample.mapInArrow(describe, "x array<double>, label int, part long").orderBy("part", "x").toPandas()
-    if known["label"].nunique() < 2:
-        rate = float(known["label"].mean()) if len(known) else 0.0
-        return lambda text: F.lit(rate)
     x, y, part = np.stack(known["x"]), known["label"].to_numpy(float), known["part"].to_numpy()
-    # Trees see mostly texts that taught no words, so that they don't trust the learned lexicon too much.
-    trees = BoostedTrees().fit(x[part > 0], y[part > 0]) if enough else BoostedTrees(rounds=30, depth=2).fit(x, y)
-    odds, chances = isotonic(trees.log_odds(x[part == 0]), y[part == 0]) if enough else isotonic(trees.log_odds(x), y)
+    unseen = np.zeros(len(y))
+    for held in np.unique(part) if len(np.unique(part)) > 1 else ():
+        unseen[part == held] = BoostedTrees().fit(x[part != held], y[part != held]).log_odds(x[part == held])
+    trees, (odds, chances) = BoostedTrees().fit(x, y), isotonic(unseen, y)
 
     def score(texts: pa.Array) -> pa.Array:
         work = lambda data, offsets: np.interp(trees.log_odds(features(data, offsets, learned, strength)), odds, chances)

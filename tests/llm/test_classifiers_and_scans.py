@@ -17,7 +17,7 @@ from feedmerge.llm.quality import quality_filter
 from feedmerge.llm.secret_scan import find_secrets, with_secrets
 from feedmerge.llm.toxicity import with_toxicity
 from feedmerge.llm.trees import isotonic
-from tests.llm.rows import SCHEMA, documents, odd_texts
+from tests.llm.rows import SCHEMA, documents, odd_texts, prose
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,14 @@ def test_toxicity_on_unseen_labels(spark, sf1):
     assert found[found.toxic == 1].predicted.mean() > 0.8 and found[found.toxic == 0].predicted.mean() < 0.02
 
 
+def test_toxic_words_are_learned_from_few_labels(spark):
+    # Made-up words stand for insults in a language without a word list; the other texts get words of the same length.
+    docs = documents(spark, [prose(40, i) + (" zorbak vremlit" if i % 8 == 0 else " frolim kantrup") for i in range(400)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    found = with_toxicity(docs, labels.where("doc_id < 240")).where("doc_id >= 240").toPandas()
+    assert (found.predicted == (found.doc_id % 8 == 0)).mean() > 0.95
+
+
 def test_isotonic_curve_rises():
     scores, chances = isotonic(np.array([3.0, 1, 2, 4]), np.array([0.0, 0, 1, 1]))
     assert (np.diff(scores) > 0).all() and (np.diff(chances) >= 0).all() and len(scores) == 3
