@@ -137,20 +137,17 @@ def taken_words(sized: DataFrame, shares: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame, sources: Column, weights: Sequence[float] = (1, 2, 3), copies: int = 3, seed: int = 0) -> DataFrame:
     """The mix itself: the rows of ``documents``, repeated as often as the mix takes them.
 
-    The last document of each pattern is cut after the words still needed, so
-    quotas are met to the word. Documents without words are in no mix. Repeated
-    rows share a place in the order and are cut alike. An empty table stays so.
+    Texts stay whole: the last document of each pattern is taken once more or not,
+    whichever comes nearer to the quota. Documents without words are in no mix.
+    Repeated rows share a place in the order and are taken alike. An empty table
+    stays so.
     """
     rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text", sources.alias("sources"))
     sized = with_sizes(rows, F.col("sources"), seed)
     shares, _, _ = mixing_plan(stored(sized.select("pattern", "size", "turn"), "sizes"), weights, copies)
-    taken = taken_words(sized, shares).where("taken > 0")
-    copy = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = F.concat_ws("", F.slice(words, 1, F.least(left, "size").cast("int")))
-    text = F.when(left < F.col("size"), cut).otherwise(F.col("text"))
-    return copy.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
+    taken = taken_words(sized, shares).where("taken > 0").withColumn("times", F.round(F.col("taken") / F.col("size")).cast("int"))
+    copy = taken.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    return copy.select(*(F.col("row")[c].alias(c) for c in documents.columns))
 
 
 def document_mix(spark: SparkSession, input_dir: str) -> DataFrame:

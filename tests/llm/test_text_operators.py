@@ -75,12 +75,19 @@ def test_mix_meets_its_targets(spark, odd):
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, document_mix(spark, odd).collect()), key=str)
 
 
-def test_mixed_documents_repeat_and_cut_texts(spark):
+def test_mixed_documents_repeat_whole_texts(spark):
     docs = documents(spark, odd_texts())
     mixed = mixed_documents(docs, F.array("source"))
     assert mixed.columns == docs.columns
-    whole = sum(len(re.findall(WORD, t or "")) for t in odd_texts())
-    assert abs(sum(len(re.findall(WORD, r.text)) for r in mixed.collect()) - whole) <= 2
+    count = lambda text: len(re.findall(WORD, text or ""))
+    sizes, largest, got = Counter(), Counter(), Counter()
+    for r in docs.collect():
+        sizes[r.source] += count(r.text)
+        largest[r.source] = max(largest[r.source], count(r.text))
+    for r in mixed.collect():
+        assert r.text == odd_texts()[r.doc_id]
+        got[r.source] += count(r.text)
+    assert all(abs(got[s] - target) <= largest[s] / 2 + 1 for s, target in weighted_quotas(sizes).items())
 
 
 def test_packing_keeps_every_token_once(spark, odd):
