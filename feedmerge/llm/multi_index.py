@@ -58,6 +58,17 @@ def least_sum(first: np.ndarray, second: np.ndarray, filled: np.ndarray, enough:
     return -last
 
 
+def cell_products(queries: np.ndarray, rows: np.ndarray, cells: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """Inner products of each query with the rows in the cells it visits, -inf for all others. Rows are in order of their cells."""
+    products = np.full((len(queries), len(rows)), -np.inf)
+    filled, starts = np.unique(cells, return_index=True)
+    for cell, start, end in zip(filled, starts, [*starts[1:], len(cells)], strict=True):
+        asking = np.flatnonzero(visited[:, cell])
+        if len(asking):
+            products[asking, start:end] = queries[asking] @ rows[start:end].T
+    return products
+
+
 def nearest_vectors(vectors: DataFrame, every: int, k: int = 20, share: float = 0.6, sample: int = SAMPLE) -> DataFrame:
     """For each query about k nearest rows by inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -93,25 +104,34 @@ def _search(vectors: DataFrame, every: int, k: int, share: float, sample: int) -
     for row in filed.groupBy("one", "two").count().collect():
         filled[row.one, row.two] = row["count"]
     enough = max(50 * k, int(share * filled.sum()))
-    # Cells stand on shelves by their first centroid; a full shelf goes on, and queries go to all its parts.
+    # Cells stand on shelves by their first centroid; a full shelf goes on, and queries that visit it go to all its parts.
     shelves = [int(filled[shelf::SHELVES].sum()) // SHELF + 1 for shelf in range(SHELVES)]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             queries = matrix(batch["vector"]) if len(batch) else np.empty((0, fitted.shape[1]))
-            sums = [least_sum(books[0] @ q[:half], books[1] @ q[half:], filled, enough) for q in queries]
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["copy"], batch["vector"], pa.array(sums, pa.float64())], names=["vec_id", "copy", "vector", "least"])
+            least, visited = [], []
+            for q in queries:
+                first, second = books[0] @ q[:half], books[1] @ q[half:]
+                least.append(least_sum(first, second, filled, enough))
+                open_ = (first[:, None] + second >= least[-1] - ROUNDING) & (filled > 0)
+                visited.append(np.unique(np.flatnonzero(open_.any(1)) % SHELVES))
+            columns = [batch["vec_id"], batch["copy"], batch["vector"], pa.array(least, pa.float64()), pa.array(visited, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "copy", "vector", "least", "shelves"])
 
     def rank(entries: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(entries) or not len(asked):
             return matches([])
-        rows, ids, one, two = matrix(entries["vector"]), *(entries[c].to_numpy() for c in ("vec_id", "one", "two"))
+        cells = entries["one"].to_numpy() * len(books[1]) + entries["two"].to_numpy()
+        order = np.argsort(cells, kind="stable")
+        rows, ids, cells = matrix(entries["vector"])[order], entries["vec_id"].to_numpy()[order], cells[order]
         queries, own, copies, least = matrix(asked["vector"]), *(asked[c].to_numpy() for c in ("vec_id", "copy", "least"))
         out = []
         for start in range(0, len(queries), TOGETHER):
             some = slice(start, start + TOGETHER)
-            sums = (queries[some, :half] @ books[0].T)[:, one] + (queries[some, half:] @ books[1].T)[:, two]
-            near = np.where((sums >= least[some, None] - ROUNDING) & (ids != own[some, None]), queries[some] @ rows.T, -np.inf)
+            sums = (queries[some, :half] @ books[0].T)[:, :, None] + (queries[some, half:] @ books[1].T)[:, None]
+            near = cell_products(queries[some], rows, cells, sums.reshape(len(sums), -1) >= least[some, None] - ROUNDING)
+            near[ids == own[some, None]] = -np.inf
             floor = np.partition(near, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(near), -np.inf)
             for i, scores in enumerate(near):
                 # Products of whole matrices round differently by place, so what may be among the best is computed anew.
@@ -124,8 +144,8 @@ def _search(vectors: DataFrame, every: int, k: int, share: float, sample: int) -
     shelf = F.pmod("one", F.lit(SHELVES))
     parts = lambda number: F.element_at(F.array(*map(F.lit, shelves)), number.cast("int") + 1).cast("long")
     entries = filed.withColumn("shelf", shelf).withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), parts(F.col("shelf"))))
-    queries = chosen_queries(vectors, every).mapInArrow(ask, "vec_id long, copy long, vector array<double>, least double")
-    queries = queries.withColumn("shelf", F.explode(F.array(*(F.lit(s).cast("long") for s in range(SHELVES)))))
+    queries = chosen_queries(vectors, every).mapInArrow(ask, "vec_id long, copy long, vector array<double>, least double, shelves array<long>")
+    queries = queries.withColumn("shelf", F.explode("shelves")).drop("shelves")
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts(F.col("shelf")) - 1)))
     return entries.groupBy("shelf", "part").cogroup(queries.groupBy("shelf", "part")).applyInArrow(rank, MATCH)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.llm.char_tagger import CharTagger
 from feedmerge.llm.metric_tree import exact_neighbours, top_inner_products
-from feedmerge.llm.multi_index import near_embeddings
+from feedmerge.llm.multi_index import cell_products, near_embeddings
 from feedmerge.llm.personal_data import pattern_matches, redacted, train_tagger, with_personal_data
 from feedmerge.llm.quality import quality_filter
 from feedmerge.llm.secret_scan import find_secrets, with_secrets
@@ -136,6 +136,20 @@ def brute(ids, vectors, query, k=20):
     return ids[others][order].tolist(), scores[order].tolist()
 
 
+def test_only_visited_cells_are_scored():
+    scored = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self) * other.shape[1])
+            return np.asarray(self) @ other
+
+    queries, rows = np.array([[1.0, 0], [0, 1]]), np.arange(10.0).reshape(5, 2)
+    found = cell_products(queries.view(Counted), rows, np.array([0, 0, 2, 3, 3]), np.array([[True, True, False, False], [True, False, True, False]]))
+    none = -np.inf
+    assert found.tolist() == [[0, 2, none, none, none], [1, 3, 5, none, none]] and sum(scored) == 5
+
+
 def test_searches_match_brute_force(spark, sf1):
     rows = table(spark, sf1, "embeddings").toPandas()
     ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
