@@ -32,6 +32,7 @@ DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Digits are taken whole, so no run of digits is tried from its middle.
 ADDRESS = re.compile(rb"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 DIGITS = re.compile(rb"[0-9](?:[\x20-]?[0-9])+")
+SIGN = re.compile(rb"[0-9@]")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 
 
@@ -163,13 +164,28 @@ def _trimmed(text: bytes, span: Span) -> Span:
     return start, end, kind
 
 
+def _uncovered(text: bytes, span: Span, base: list[Span]) -> list[Span]:
+    """The parts of a tagger's span outside all pattern matches, which are given in order, if they can be a value."""
+    start, end, kind = span
+    parts = []
+    for first, last, _ in base:
+        if first < end and start < last:
+            parts.append((start, first, kind))
+            start = last
+    if len(parts) == 0:
+        return [span]
+    least = 1 if kind == "email" else 4
+    return [p for p in [*parts, (start, end, kind)] if len(SIGN.findall(text, p[0], max(p[:2]))) >= least]
+
+
 def find_personal_data(texts: list[bytes], tagger: CharTagger) -> list[Found]:
-    """Pattern matches of each text, and the tagger's spans that touch none of them."""
+    """Pattern matches of each text, and what the tagger sees outside them."""
     found = []
     for text, seen in zip(texts, tagged_spans(texts, tagger), strict=True):
         base = pattern_matches(text)
-        more = [_trimmed(text, s) for s in seen]
-        found.append((base, [s for s in more if s[1] - s[0] >= 7 and not any(s[0] < end and start < s[1] for start, end, _ in base)]))
+        ordered = sorted(base)
+        more = [_trimmed(text, part) for s in seen for part in _uncovered(text, _trimmed(text, s), ordered)]
+        found.append((base, [s for s in more if s[1] - s[0] >= 7]))
     return found
 
 

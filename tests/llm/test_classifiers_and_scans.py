@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedmerge.llm.char_tagger import CharTagger
 from feedmerge.llm.metric_tree import exact_neighbours, top_inner_products
 from feedmerge.llm.multi_index import cell_products, near_embeddings
-from feedmerge.llm.personal_data import pattern_matches, redacted, train_tagger, with_personal_data
+from feedmerge.llm.personal_data import find_personal_data, pattern_matches, redacted, train_tagger, with_personal_data
 from feedmerge.llm.quality import quality_filter
 from feedmerge.llm.secret_scan import find_secrets, with_secrets
 from feedmerge.llm.toxicity import with_toxicity
@@ -93,6 +93,16 @@ def test_personal_data(spark):
     assert [texts[i + 1] for i in (5, 6, 7, 8)] == [None, "", " \n ", "one two"]
 
 
+def test_tagged_values_beside_pattern_matches_are_kept():
+    class Tagger:
+        def tag(self, windows):
+            return np.where(np.isin(windows, list(b"0123456789+-. ")), 4, 0)
+
+    # A made-up number and address for the test.
+    text = b"call +1 555 010 9999 10.20.30.40 now"
+    assert find_personal_data([text], Tagger()) == [([(21, 32, "ip")], [(5, 20, "phone")])]
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # Made-up credentials for the test.
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
