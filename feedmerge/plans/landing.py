@@ -22,6 +22,11 @@ def json_feed_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     return L.json_feed_scan(read_landing(spark, input_dir)).select("path", *AUDIENCE.column_names)
 
 
+def audience_file_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every whole record of the delivered audience files, damaged ones included, numbered within its file."""
+    return L.json_feed_scan(read_landing(spark, input_dir), recover=True).select("path", "record_no", *AUDIENCE.column_names)
+
+
 def header_mismatch_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return L.header_mismatch_report(read_landing(spark, input_dir))
 

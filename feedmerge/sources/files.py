@@ -1,9 +1,9 @@
 """Read the five feeds from a folder of delivered files, as providers ship them.
 
-CSV files skip their header whatever its names and bind columns by position
-to the declared schema (PERMISSIVE: short lines padded with NULL, extra
-fields dropped, an unparsable number NULL). The audience file is one JSON
-array read whole with fields bound by name. Nothing is inferred.
+Lines and fields follow the rules of ``landing``: CSV files skip their header
+whatever its names and bind columns by position to the declared schema, the
+audience file is one JSON array read whole with fields bound by name. Nothing
+is inferred.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, CSV_FEEDS, DOMESTIC, INTERNATIONAL, Feed
-from feedmerge.sources.landing import json_feed_scan
+from feedmerge.sources.landing import csv_row, json_feed_scan
 
 # File names of the five feeds inside an input folder.
 FEED_FILES = {
@@ -23,16 +23,19 @@ FEED_FILES = {
     BUDGET.name: "financials.csv",
 }
 
+# Control characters in an order that no delivered text has.
+NO_SEPARATOR = "\x01\x02\x03"
+
 
 def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A delivered CSV file (or folder of files) bound by position to the feed's provider schema."""
-    return (
-        spark.read.schema(feed.provider_schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    """A delivered CSV file (or folder of files) bound by position to the feed's provider schema.
+
+    Spark's reader splits large files, skips each one's header and drops blank lines.
+    It takes a line as one column, which leaves the fields to the rule for all deliveries.
+    """
+    lines = spark.read.schema("line string").options(header=True, enforceSchema=True, sep=NO_SEPARATOR, quote="", lineSep="\n")
+    line = F.regexp_replace("line", r"\r\z", "")
+    return lines.csv(path).select(*csv_row(line, feed))
 
 
 def read_json_feed(spark: SparkSession, path: str) -> DataFrame:

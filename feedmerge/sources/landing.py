@@ -8,7 +8,8 @@ fields NULL); a bigint field that is not an optional minus and digits is NULL.
 Audience files: one JSON array of objects, fields bound by name: a missing
 field, a JSON null or a value of another type is NULL, unknown fields are
 ignored, and an element that is no object gives a row of NULLs. A body of JSON
-lines yields its first record and a cut-off body one all-NULL row. Numbers keep
+lines yields its first record and a cut-off body one all-NULL row. Half of a surrogate
+pair, which no text can hold, becomes U+FFFD. Numbers keep
 their literal text where text is declared, which Spark's JSON functions lose, so
 files are read by Python's parser in Arrow batches.
 """
@@ -16,7 +17,9 @@ files are read by Python's parser in Arrow batches.
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -91,8 +94,15 @@ def csv_records(files: DataFrame) -> DataFrame:
     return records.select(*others, (F.col("__pos") + 1).cast("int").alias("record_no"), csv_fields(F.col("line")).alias("__f"))
 
 
-def _field(i: int) -> Column:
-    return F.nullif(F.get("__f", F.lit(i)), F.lit(""))
+def _field(i: int, fields: Column | str = "__f") -> Column:
+    return F.nullif(F.get(fields, F.lit(i)), F.lit(""))
+
+
+def csv_row(line: Column, feed: Feed) -> list[Column]:
+    """The provider columns of one CSV line, bound by position."""
+    fields = csv_fields(line)
+    typed = {"string": lambda field: field, "bigint": strict_bigint}
+    return [typed[f.dataType.simpleString()](_field(i, fields)).alias(f.name) for i, f in enumerate(feed.provider_schema.fields)]
 
 
 def csv_feed_scan(files: DataFrame) -> DataFrame:
@@ -132,13 +142,15 @@ def _decoder() -> json.JSONDecoder:
 
 
 _BIGINT = range(-(2**63), 2**63)
+_BLANK = " \t\r\n"
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 
 def _typed(value, kind: str):
     """A JSON value as the declared type, or None if it has another."""
     number = isinstance(value, _Number)
     if kind == "string":
-        return str(value) if isinstance(value, str) else None
+        return _HALF_PAIR.sub("\ufffd", value) if isinstance(value, str) else None
     if kind == "double":
         return float(value) if number else None
     if number and value.lstrip("-").isdigit() and len(value) < 21 and int(value) in _BIGINT:
@@ -146,34 +158,118 @@ def _typed(value, kind: str):
     return None
 
 
+_BRACKET = re.compile(r"""[\[{]|[\]}]|"(?:[^"\\]|\\.)*+(?:"|\\?\Z)""", re.DOTALL)
+_LEVELS = 200  # brackets within brackets that the parser surely takes
+
+
+def _shallow(text: str) -> str:
+    """``text`` with null for every value inside more than 200 brackets; what is no JSON there stays none."""
+    parts, depth, at = [[]], 0, 0
+    for token in _BRACKET.finditer(text):
+        if token[0] in "[{":
+            if depth and depth % _LEVELS == 0:
+                parts[-1].append(text[at : token.start()])
+                parts.append([])
+                at = token.start()
+            depth += 1
+        elif token[0] in "]}" and depth:
+            depth -= 1
+            if depth and depth % _LEVELS == 0:
+                value = "".join([*parts.pop(), text[at : token.end()]])
+                parts[-1].append("null" if _first_value(value)[1] else "!")
+                at = token.end()
+    return "".join([*parts[0], text[at:] if len(parts) == 1 else "!"])
+
+
+def _first_value(text: str):
+    """The JSON value that ``text`` begins with, and whether nothing follows it; (None, False) if there is none."""
+    try:
+        value, end = _decoder().raw_decode(text)
+        return value, end == len(text)
+    except RecursionError:
+        return _first_value(_shallow(text))
+    except ValueError:
+        return None, False
+
+
+def _record(item) -> dict:
+    return {name: _typed(item.get(name), kind) if isinstance(item, dict) else None for name, kind in _AUDIENCE_TYPES.items()}
+
+
 def audience_records(body: str) -> list[dict]:
     """The records of a delivered audience file; see the module's description for broken ones."""
-    text = body.strip(" \t\r\n")
+    value, whole = _first_value(body.strip(_BLANK))
+    if isinstance(value, dict):
+        value = [value]
+    elif not isinstance(value, list) or not whole:
+        value = [None]
+    return [_record(item) for item in value]
+
+
+def _values(text: str) -> Iterator:
+    """The values of ``text`` one by one, an outermost array's elements in its place, up to where it stops being JSON."""
+    decoder, after_blank = _decoder(), re.compile(f"[{_BLANK}]*").match
+    at = after_blank(text).end()
+    while at < len(text):
+        array = text[at] == "["
+        if array:
+            at = after_blank(text, at + 1).end()
+        if not array or text[at : at + 1] != "]":
+            while True:
+                try:
+                    value, at = decoder.raw_decode(text, at)
+                except ValueError:
+                    return
+                yield value
+                if not array:
+                    break
+                at = after_blank(text, at).end()
+                if text[at : at + 1] != ",":
+                    break
+                at = after_blank(text, at + 1).end()
+        if array and text[at : at + 1] != "]":
+            return
+        end = at + array
+        at = after_blank(text, end).end()
+        if at == end:
+            return
+
+
+def whole_records(body: str) -> list[dict]:
+    """Every object that an audience file holds whole before it stops being JSON, typed as ``audience_records`` does."""
     try:
-        items, end = _decoder().raw_decode(text)
-    except (ValueError, RecursionError):
-        items, end = None, 0
-    if isinstance(items, dict):
-        items = [items]
-    elif not isinstance(items, list) or end != len(text):
-        items = [None]
-    return [{name: _typed(item.get(name), kind) if isinstance(item, dict) else None for name, kind in _AUDIENCE_TYPES.items()} for item in items]
+        return [_record(value) for value in _values(body) if isinstance(value, dict)]
+    except RecursionError:
+        return whole_records(_shallow(body))
 
 
-@F.arrow_udf(T.ArrayType(AUDIENCE.provider_schema))
-def _records_udf(bodies: pa.Array) -> pa.Array:
+def _parsed(bodies: pa.Array, records: Callable[[str], list[dict]]) -> pa.Array:
     fields = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
     record = pa.struct([(name, fields[kind]) for name, kind in _AUDIENCE_TYPES.items()])
-    return pa.array([audience_records(b.as_py() or "") for b in bodies], pa.list_(record))
+    return pa.array([records(b.as_py() or "") for b in bodies], pa.list_(record))
+
 
+@F.arrow_udf(T.ArrayType(AUDIENCE.provider_schema))
+def _records_udf(bodies: pa.Array) -> pa.Array:
+    return _parsed(bodies, audience_records)
+
+
+@F.arrow_udf(T.ArrayType(AUDIENCE.provider_schema))
+def _whole_records_udf(bodies: pa.Array) -> pa.Array:
+    return _parsed(bodies, whole_records)
 
-def json_feed_scan(files: DataFrame) -> DataFrame:
-    """Rows of the audience files: one per array element, fields bound by name."""
+
+def json_feed_scan(files: DataFrame, recover: bool = False) -> DataFrame:
+    """Rows of the audience files: one per array element, fields bound by name.
+
+    With ``recover``, damaged files give every object that they hold whole: each line
+    of a file of JSON lines, and all objects before the place where a file is cut off.
+    Elements that are no objects then give no row.
+    """
     audience = files.where(F.col("feed") == AUDIENCE.name)
     extra = [c for c in ("feed_date", "delivered_at") if c in audience.columns]
-    rows = audience.select(
-        "path", *extra, F.posexplode(_records_udf(F.col("body"))).alias("__pos", "__r")
-    )
+    parse = _whole_records_udf if recover else _records_udf
+    rows = audience.select("path", *extra, F.posexplode(parse(F.col("body"))).alias("__pos", "__r"))
     return rows.select(
         "path",
         *[F.col(f"__r.{f.name}").alias(f.name) for f in AUDIENCE.fields],
@@ -224,26 +320,15 @@ def malformed_csv_lines(files: DataFrame) -> DataFrame:
     return counted.where(F.col("field_count") != F.col("expected_count"))
 
 
-def _classify(body: str) -> tuple[str | None, int]:
-    text = body.strip(" \t\r\n")
-    try:
-        value = _decoder().decode(text)
-    except ValueError:
-        value = ValueError
-    if value is not ValueError:
+def _classify(body: str | None) -> tuple[str | None, int]:
+    text = (body or "").strip(_BLANK)
+    value, whole = _first_value(text)
+    if whole:
         return (None, 0) if isinstance(value, list) else ("not_array", 0)
-    records = 0
-    for line in text.split("\n"):
-        if not line.strip():
-            continue
-        try:
-            item = _decoder().decode(line)
-        except ValueError:
-            return ("unparsable", 0)
-        if not isinstance(item, dict):
-            return ("unparsable", 0)
-        records += 1
-    return ("json_lines", records) if records else ("unparsable", 0)
+    lines = [_first_value(line) for line in (line.strip(_BLANK) for line in text.split("\n")) if line]
+    if lines and all(whole and isinstance(value, dict) for value, whole in lines):
+        return "json_lines", len(lines)
+    return "unparsable", 0
 
 
 _CLASS = T.StructType([T.StructField("reason", T.StringType()), T.StructField("records", T.IntegerType())])

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from feedmerge.functions.keys import lenient_double, lenient_int, loose_key, strict_bigint, title_key, year_key
 
 TITLE = [
-    ("Kestrel", "kestrel"),
-    ("Nine Bells;", "nine bells"),
-    ("Salt Road [1962]", "salt road 1962"),
-    ("Tide / Stone / Ash", "tide stone ash"),
+    ("x\xb2 \u2167", "x\xb2 \u2177"),
+    ("\x00\x1f7 \x1f 8\x00", "7 8"),
+    ("_snow_\t\r\n*fall*", "snow fall"),
     ("Red Fox \x85", "red fox "),
     ("Red Fox\u2028", "red fox"),
     ("Red Fox \u2029", "red fox "),

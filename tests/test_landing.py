@@ -3,11 +3,13 @@
 import csv
 import io
 import json
+import re
 
 from feedmerge.plans import landing as J
 from feedmerge.schemas import UNIFIED_COLUMNS
 from feedmerge.sources import landing as L
-from feedmerge.sources.feeds import CSV_FEEDS
+from feedmerge.sources.feeds import CSV_FEEDS, DOMESTIC
+from feedmerge.sources.files import read_csv_feed
 from tests.compare import assert_same_rows, rows_of_spark
 
 COUNTS = {f.name: len(f.fields) for f in CSV_FEEDS}
@@ -125,13 +127,16 @@ def _files(spark, feed, body):
     return spark.createDataFrame([("p", feed, body)], "path string, feed string, body string")
 
 
-def test_csv_fields_with_odd_quotes(spark):
+def test_csv_fields_with_odd_quotes(spark, tmp_path):
     # Deliberately odd lines, made up for the test.
     lines = ['"Up\\",2010,5', 'x "a, b" y,2011,6', '"say ""hi""",2012,7', '"open,2013,8', 'a,"b,c', ',,', '"",2014,9']
     want = [("Up\\", "2010", 5), ('x "a, b" y', "2011", 6), ('say "hi"', "2012", 7), ('"open,2013,8', None, None), ("a", '"b,c', None), (None, None, None), (None, "2014", 9)]
     files = _files(spark, "domestic", "\n".join(["h,h,h", *lines]))
     got = L.csv_feed_scan(files).orderBy("record_no").select("title", "year", "box_office_gross_usd").collect()
     assert [tuple(r) for r in got] == want
+    path = tmp_path / "gross.csv"
+    path.write_bytes("\r\n".join(["h,h,h", "", *lines, " \t"]).encode())
+    assert [tuple(r) for r in read_csv_feed(spark, str(path), DOMESTIC).collect()] == want
     assert {(r.line_no, r.field_count) for r in L.malformed_csv_lines(files).collect()} == {(5, 1), (6, 2)}
 
 
@@ -158,3 +163,53 @@ def test_broken_files_are_told_apart(spark):
     assert reason('[{"audience_avg": NaN}]') == [("unparsable", 0)]
     assert reason('{"title": "a\u2028b"}\n{"title": "c\x85d"}\n') == [("json_lines", 2)]
     assert reason("[1]") == [] and reason("5") == [("not_array", 0)]
+
+
+HALF = r'{"title": "cut \ud83d", "year": "\udc00"}'  # halves of emoji, made up for the test
+DEEP = '{"title": "deep", "x": ' + "[" * 50_000 + '{"y": "]"}' + "]" * 50_000 + "}"
+
+
+def test_no_body_stops_a_job(spark):
+    # Deliberately hostile bodies, made up for the test: (body, titles, titles of whole records, why it is broken).
+    cases = [
+        (f"[{HALF}]", ["cut \ufffd"], ["cut \ufffd"], None),
+        (f'[{DEEP}, {{"title": "b"}}]', ["deep", "b"], ["deep", "b"], None),
+        (f"[{DEEP[:-70]}]", [None], [], "unparsable"),
+        (f'{{"title": "a"}}\n{DEEP}', ["a"], ["a", "deep"], "json_lines"),
+        ("[" * 100_000, [None], [], "unparsable"),
+        ("[" * 100_000 + "]" * 100_000, [None], [], None),
+        ('[{"title": "a"}, {"x": ' + "[" * 500 + "5 5" + "]" * 500 + "}]", [None], ["a"], "unparsable"),
+        ('"' + '\\"' * 100_000, [None], [], "unparsable"),
+        (None, [None], [], "unparsable"),
+        ("", [None], [], "unparsable"),
+    ]
+    files = spark.createDataFrame([(str(i), "audience", body) for i, (body, *_) in enumerate(cases)], "path string, feed string, body string")
+    reasons = {r.path: r.reason for r in L.broken_json_files(files).collect()}
+    for recover in (False, True):
+        found = L.json_feed_scan(files, recover).orderBy("record_no").collect()
+        for i, (_, *titles, reason) in enumerate(cases):
+            assert [r.title for r in found if r.path == str(i)] == titles[recover], i
+            assert reasons.get(str(i)) == reason, i
+
+
+def test_recovery_keeps_what_ended_before_a_cut():
+    # Made up for the test: an array whose first values are no records, then further values.
+    good = ['{"title": "a]}", "x": {"title": "inner"}}', '{"title": "b", "year": 7}', '{"title": "c"}']
+    body = f'\n[ 5, [{good[0]}], {good[0]} ,\n{good[1]}]\t"x" {good[2]} '
+    ends = [body.index(good[0], 30) + len(good[0]), body.index(good[1]) + len(good[1]), body.index(good[2]) + len(good[2])]
+    for cut in range(len(body) + 1):
+        assert [r["title"] for r in L.whole_records(body[:cut])] == ["a]}", "b", "c"][: sum(end <= cut for end in ends)]
+    for wrong in (f"[{good[1]} {good[2]}]", f"[{good[1]},]{good[2]}", f"{good[1]}{good[2]}", f"{good[1]}, {good[2]}", f"[{good[1]}, nan, {good[2]}]"):
+        assert [r["title"] for r in L.whole_records(wrong)] == ["b"], wrong
+
+
+def test_recovered_files_hold_the_scanned_records(spark, odd):
+    found, intact = rows_of_spark(J.audience_file_recovery(spark, odd)), []
+    for path, _, body in _bodies(spark, odd, ["audience"]):
+        own = sorted(r for r in found if r[0] == path)
+        assert [r[1] for r in own] == list(range(1, len(own) + 1)) and len(own) == len(re.findall(r"^ *\},?\s*$|^\{.*\}$", body, re.MULTILINE))
+        try:
+            intact += [path] * isinstance(json.loads(body), list)
+        except ValueError:
+            pass
+    assert_same_rows([(r[0], *r[2:]) for r in found if r[0] in intact], [r for r in rows_of_spark(J.json_feed_scan(spark, odd)) if r[0] in intact])
