@@ -8,15 +8,18 @@ depend on the join order.
 
 Plan: a chain of full outer sort-merge joins reshuffles every intermediate
 result, because the coalesced key of a full outer join is a new column. The
-merge instead shuffles the union of all frames once, gathers each group's rows
-per frame and expands their product with ``explode_outer``.
+merge instead takes the union of all frames. Equal rows are counted first, map
+tasks included, and written once: loaders repeat rows, and a re-sent film mostly
+has old figures. Each key's different rows are then gathered per frame in one
+shuffle, their product is expanded with ``explode_outer``, and the copies are
+multiplied out at the end.
 
 A group is a key, or a part of one. Where a frame holds more than ``group_rows``
-rows of a key, these are dealt into buckets by a hash of the row, and the other
+rows of a key, copies included, these are dealt into buckets, and the other
 frames' rows of that key are copied to every bucket; with several such frames the
-groups are the combinations of their buckets. Every combination of rows still
-meets exactly once, and no group gathers more than about ``group_rows`` rows of a
-frame, whatever the size of the input.
+groups are the combinations of their buckets. Many copies of one row are dealt in
+parts. Every combination of rows still meets exactly once, and no group gets much
+more than ``group_rows`` rows of a frame, whatever the size of the input.
 """
 
 from __future__ import annotations
@@ -45,53 +48,42 @@ def prefer(df: DataFrame, out: str, ordered: Sequence[str], drop: bool = True) -
     return merged.drop(*[c for c in ordered if c != out]) if drop else merged
 
 
-def key_counts(frames: Sequence[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
-    """Rows per non-NULL key in each frame: columns ``keys`` + ``n0 .. n{k-1}``.
+def _written(df: DataFrame, name: str) -> DataFrame:
+    location = fresh_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
-    One aggregation over the union of the frames' key columns; partial
-    aggregation makes a hot key cost one row per map task in the shuffle.
-    """
-    tagged = [f.select(*keys, F.lit(i).alias("__frame")) for i, f in enumerate(frames)]
-    union = reduce(DataFrame.unionByName, tagged)
-    return (
-        union.where(_complete(keys))
-        .groupBy(*keys)
-        .agg(*[F.count(F.when(F.col("__frame") == i, 1)).alias(f"n{i}") for i in range(len(frames))])
-    )
 
+def _large_keys(counted: DataFrame, keys: Sequence[str], frames: int, group_rows: int) -> DataFrame:
+    """Keys with more than ``group_rows`` rows in a frame: ``buckets`` of each frame and which frames hold the key."""
+    n = [F.coalesce(F.sum(F.when(F.col("__frame") == i, F.col("__copies"))), F.lit(0)).alias(f"n{i}") for i in range(frames)]
+    large = counted.where(_complete(keys)).groupBy(*keys).agg(*n).where(F.greatest(*[f"n{i}" for i in range(frames)]) > group_rows)
+    buckets = F.array(*[F.greatest(F.ceil(F.col(f"n{i}") / group_rows), F.lit(1)).cast("long") for i in range(frames)])
+    return large.select(*keys, buckets.alias("__buckets"), F.array(*[F.col(f"n{i}") > 0 for i in range(frames)]).alias("__held"))
 
-def _large_keys(frames: Sequence[DataFrame], keys: Sequence[str], group_rows: int) -> DataFrame:
-    """Keys with more than ``group_rows`` rows in a frame: ``buckets`` of each frame and which frames hold the key.
 
-    Written once, so that Spark knows the table's size and sends it to all tasks
-    only if it is small.
-    """
-    n = [F.col(f"n{i}") for i in range(len(frames))]
-    large = key_counts(frames, keys).where(F.greatest(*n) > group_rows)
-    buckets = F.array(*[F.greatest(F.ceil(c / group_rows), F.lit(1)).cast("long") for c in n])
-    table = large.select(*keys, buckets.alias("__buckets"), F.array(*[c > 0 for c in n]).alias("__held"))
-    location = fresh_location(table.sparkSession, "large_keys")
-    table.write.parquet(location)
-    return table.sparkSession.read.schema(table.schema).parquet(location)
-
-
-def _dealt(union: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row in every group it belongs to, numbered ``__group`` within its key."""
-    joined = union.join(large, list(keys), "left")
+def _dealt(counted: DataFrame, large: DataFrame, keys: Sequence[str], group_rows: int) -> DataFrame:
+    """Each row in every group it belongs to, numbered ``__group`` within its key; a part has at most ``group_rows`` copies."""
+    rows = [c for c in counted.columns if c.startswith("__r")]
+    joined = counted.join(large, list(keys), "left")
+    parts = F.when(F.col("__buckets").isNull(), F.lit(1)).otherwise(F.ceil(F.col("__copies") / group_rows)).cast("long")
+    joined = joined.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    copies = F.when(F.col("__buckets").isNull(), F.col("__copies")).otherwise(F.least(F.lit(group_rows), F.col("__copies") - F.col("__part") * group_rows))
     buckets, frame = F.col("__buckets"), F.col("__frame")
     product = lambda part: F.aggregate(part, F.lit(1).cast("long"), lambda a, b: a * b)
     own = F.get(buckets, frame)
     stride = product(F.slice(buckets, 1, frame))
-    mine = F.pmod(F.xxhash64(*[c for c in union.columns if c.startswith("__r")]), own)
+    mine = F.pmod(F.xxhash64(*rows) + F.col("__part"), own)
     groups = F.filter(F.sequence(F.lit(0).cast("long"), product(buckets) - 1), lambda g: F.pmod(F.floor(g / stride), own) == mine)
-    return joined.withColumn("__group", F.explode(F.when(buckets.isNull(), F.array(F.lit(0).cast("long"))).otherwise(groups))).drop("__buckets")
+    group = F.explode(F.when(buckets.isNull(), F.array(F.lit(0).cast("long"))).otherwise(groups))
+    return joined.withColumn("__copies", copies).withColumn("__group", group).drop("__buckets", "__part")
 
 
 def outer_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY, group_rows: int | None = GROUP_ROWS) -> DataFrame:
     """Full outer merge of ``frames`` on ``keys``.
 
-    Counts the rows of every key first, to split those above ``group_rows``;
-    None leaves that out, for frames known to have few rows of each key.
+    Counts equal rows first, which also tells the keys to split; with None for
+    ``group_rows`` it doesn't, for frames known to have few rows of each key.
     """
     frames, keys = list(frames), list(keys)
     if len(frames) < 2:
@@ -110,16 +102,26 @@ def outer_merge(frames: Sequence[DataFrame], keys: Sequence[str] = KEY, group_ro
     # Rows with a NULL key part must not meet another frame's; among their own frame's they stay single anyway.
     alone = F.when(~_complete(keys), F.struct("__frame", F.xxhash64(*rows))).alias("__alone")
     if group_rows is None:
-        grouped = union.groupBy(*keys, alone)
+        merged = union.groupBy(*keys, alone).agg(*[F.collect_list(r).alias(r) for r in rows])
     else:
-        union = _dealt(union, _large_keys(frames, keys, group_rows), keys)
-        grouped = union.groupBy(*keys, alone, "__group", "__held")
-    merged = grouped.agg(*[F.collect_list(r).alias(r) for r in rows])
-    if group_rows is not None:
-        # A bucket may have got no row of a frame that holds the key; its NULLs would be false.
-        merged = merged.where(F.col("__held").isNull() | F.forall(F.arrays_zip("__held", F.array(*[F.size(r) for r in rows]).alias("n")), lambda x: ~x["__held"] | (x["n"] > 0)))
+        counted = _written(union.groupBy(*keys, "__frame", *rows).agg(F.count("*").alias("__copies")), "counted_rows")
+        large = _large_keys(counted, keys, len(frames), group_rows)
+        group = [*keys, alone]
+        if not large.isEmpty():
+            # Written, so that Spark knows the table's size and sends it to all tasks only if it is small.
+            counted = _dealt(counted, _written(large, "large_keys"), keys, group_rows)
+            group += ["__group", "__held"]
+        gathered = [F.collect_list(F.when(F.col("__frame") == j, F.struct(F.col(r).alias("row"), F.col("__copies").alias("n")))).alias(r) for j, r in enumerate(rows)]
+        merged = counted.groupBy(*group).agg(*gathered)
+        if "__held" in merged.columns:
+            # A bucket may have got no row of a frame that holds the key; its NULLs would be false.
+            sizes = F.array(*[F.size(r) for r in rows]).alias("n")
+            merged = merged.where(F.col("__held").isNull() | F.forall(F.arrays_zip("__held", sizes), lambda x: ~x["__held"] | (x["n"] > 0)))
     for r in rows:
         others = [c for c in merged.columns if c not in (r, "__alone", "__group", "__held")]
         merged = merged.select(*others, F.explode_outer(r).alias(r))
+    if group_rows is not None:
+        copies = reduce(lambda a, b: a * b, [F.coalesce(F.col(f"{r}.n"), F.lit(1)) for r in rows])
+        merged = merged.select(*keys, *[F.col(f"{r}.row").alias(r) for r in rows], F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("__copy"))
     flat = [F.col(f"__r{j}.{c}").alias(c) for j in range(len(frames)) for c in values[j]]
     return merged.select(*keys, *flat)

@@ -1,6 +1,8 @@
 """Merge semantics on small made-up feeds: unmatched, NULL, duplicate and empty keys, precedence and rules."""
 
-from feedmerge.operators.merge import outer_merge
+from pyspark.sql import functions as F
+
+from feedmerge.operators.merge import _dealt, _large_keys, outer_merge
 from feedmerge.plans.unified import conformed, unified
 from feedmerge.schemas import UNIFIED_COLUMNS
 from feedmerge.sources.feeds import AUDIENCE, BUDGET, CRITIC, DOMESTIC, INTERNATIONAL
@@ -106,6 +108,20 @@ def test_split_keys_give_the_rows_of_plain_joins(spark):
     assert_same_rows(rows_of_spark(outer_merge(frames, group_rows=None)), plain)
 
 
+def test_equal_rows_of_one_film_are_dealt_evenly(spark):
+    # Made-up film whose one audience row was loaded 5,000 times, beside a few other rows.
+    f = feeds(spark, audience=[("Hot", "2020", 7.0, 70, 700)] * 5000 + [("Hot", "2020", 1.0, i, 1) for i in range(300)],
+              critic=[("Hot", "2020", "1", "1", "1")] * 2, budget=[("Cold", "2020", 1, 1)])
+    frames = [f for _, f in sorted(conformed(f).items())]
+    merged = outer_merge(frames, group_rows=500)
+    assert merged.count() == 2 * 5300 + 1 and merged.where("audience_avg_score = 7 and critic_score_pct = 1").count() == 10_000
+    counted = frames[0].select("unified_title", "year", F.lit(0).alias("__frame"), F.struct("audience_avg_score", "total_audience_ratings").alias("__r0"))
+    counted = counted.groupBy("unified_title", "year", "__frame", "__r0").agg(F.count("*").alias("__copies"))
+    dealt = _dealt(counted, _large_keys(counted, ["unified_title", "year"], 1, 500), ["unified_title", "year"], 500)
+    groups = [r[1] for r in dealt.groupBy("__group").agg(F.sum("__copies")).collect()]
+    assert len(groups) == 11 and sum(groups) == 5300 and max(groups) <= 600
+
+
 def test_no_python_in_the_unified_plan(spark, odd):
     from feedmerge.plans.unified import unified_view
 
