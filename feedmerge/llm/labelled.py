@@ -14,8 +14,9 @@ def fold(doc_id: Column | str, folds: int = 4) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``limit`` labelled ids, the same ones each time.
 
-    An id with several labels takes the largest; NULL labels and ids are left out.
-    The sample's ids are few enough to go to every task, so the texts stay in place.
+    An id with several labels takes the largest, and one with several rows gives one
+    of them; NULL labels and ids are left out. The sample's ids are few enough to go
+    to every task, so only their texts move.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -24,4 +25,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("doc_id", "text", "label")

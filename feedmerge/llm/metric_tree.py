@@ -22,7 +22,7 @@ from feedmerge.llm.vectors import MATCH, chosen_queries, matches, matrix, ranked
 PART = 16_384
 PAGE = 256
 QUERIES = 4096
-SLACK = 1e-6  # distances are rounded, scores aren't
+SLACK = 1e-7  # distances are rounded by a small part of the vectors' length, scores aren't
 
 
 class MetricTree:
@@ -34,7 +34,6 @@ class MetricTree:
         self.length = float(squares.max(initial=0))
         self.points = np.column_stack([vectors, np.sqrt(self.length - squares)])
         self.by_place, self.places = np.unique(ids, return_inverse=True)
-        self.scale = float(1 << len(ids).bit_length())
         self.nodes: list[tuple] = []  # a leaf: rows, parent distances; an inner node: centres, radii, parent distances, children
         self.root = self._build(np.arange(len(ids)), None)
 
@@ -67,8 +66,9 @@ class MetricTree:
         """
         count = len(queries)
         points, whole = np.column_stack([queries, np.zeros(count)]), (queries**2).sum(1) + self.length
-        # Scores are whole: a score and the place of its id in the order of ids fit one number.
-        best, reach = np.full((count, k), -np.inf), np.full(count, np.inf)
+        slack = SLACK * np.sqrt(whole.max(initial=1))
+        # The best scores so far, highest first, and the places of their ids in the order of ids.
+        best, places, reach = np.full((count, k), -np.inf), np.full((count, k), len(self.ids)), np.full(count, np.inf)
         pages = [[(0.0, self.root, 0.0)] for _ in range(count)]  # least distance, node, distance to its routing vector
         while True:
             meeting: dict[int, list[tuple[int, float]]] = {}
@@ -80,32 +80,32 @@ class MetricTree:
                 break
             for node, readers in meeting.items():
                 some = np.array([q for q, _ in readers])
-                far, near = np.array([f for _, f in readers]), reach[some] + SLACK
+                far, near = np.array([f for _, f in readers]), reach[some] + slack
                 if len(self.nodes[node]) == 2:
                     rows, kept = self.nodes[node]
                     if node != self.root:  # entries are sorted by the distance kept with them
                         rows = rows[np.searchsorted(kept, (far - near).min()) : np.searchsorted(kept, (far + near).max(), "right")]
-                    found = (queries[some] @ self.vectors[rows].T) * self.scale - self.places[rows]
+                    found = queries[some] @ self.vectors[rows].T
                     found[own[some][:, None] == self.ids[rows]] = -np.inf
-                    found = np.concatenate([best[some], found], axis=1)
-                    best[some] = found = np.partition(found, found.shape[1] - k, axis=1)[:, -k:]
-                    least = np.ceil(found[:, 0] / self.scale)
-                    reach[some] = np.where(np.isfinite(least), np.sqrt(np.maximum(0, whole[some] - 2 * np.where(np.isfinite(least), least, 0))) + SLACK, np.inf)
+                    good = (found >= best[some, -1:]).any(0)
+                    found = np.concatenate([best[some], found[:, good]], axis=1)
+                    place = np.concatenate([places[some], np.broadcast_to(self.places[rows[good]], (len(some), good.sum()))], axis=1)
+                    order = np.lexsort((place, -found))[:, :k]
+                    best[some], places[some] = np.take_along_axis(found, order, 1), np.take_along_axis(place, order, 1)
+                    least = best[some, -1]
+                    near = np.sqrt(np.maximum(0, whole[some] - 2 * np.where(np.isfinite(least), least, 0))) + slack
+                    reach[some] = np.where(np.isfinite(least), near, np.inf)
                     continue
                 centres, radii, to_parent, children = self.nodes[node]
                 maybe = np.abs(far[:, None] - to_parent) - radii <= near[:, None] if node != self.root else np.ones((len(some), len(children)), bool)
                 open_ = np.flatnonzero(maybe.any(0))
                 squares = (points[some] ** 2).sum(1)[:, None] + (centres[open_] ** 2).sum(1) - 2 * points[some] @ centres[open_].T
                 distances = np.sqrt(np.maximum(0, squares))
-                least = np.maximum(0, distances - radii[open_] - SLACK)
+                least = np.maximum(0, distances - radii[open_] - slack)
                 for i, j in zip(*np.nonzero(maybe[:, open_] & (least <= near[:, None])), strict=True):
                     heapq.heappush(pages[some[i]], (least[i, j], children[open_[j]], distances[i, j]))
-        out = []
-        for row in -np.sort(-best, axis=1):
-            row = row[np.isfinite(row)]
-            scores = np.ceil(row / self.scale)
-            out.append((self.by_place[(scores * self.scale - row).astype(np.int64)], scores))
-        return out
+        found = np.isfinite(best)
+        return [(self.by_place[p[f]], b[f]) for p, b, f in zip(places, best, found, strict=True)]
 
 
 def top_inner_products(vectors: DataFrame, every: int, k: int = 20, part: int = PART) -> DataFrame:
@@ -114,7 +114,9 @@ def top_inner_products(vectors: DataFrame, every: int, k: int = 20, part: int =
     ``vectors`` has ``vec_id``, ``vector`` and ``size``, of whole numbers small
     enough for exact sums. Queries are the rows whose id is divisible by ``every``;
     every other row of the same size is a candidate, but none with the query's own
-    id. Ties go to the smaller id. A query asks every tree, in blocks.
+    id. Ties go to the smaller id. Rows repeated in full ask once but are found each,
+    NULL vectors must be left out before, and an empty table gives an empty result.
+    A query asks every tree, in blocks.
     """
     parts = int(vectors.count() // part) + 1
     trees = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)))

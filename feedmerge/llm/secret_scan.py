@@ -27,6 +27,7 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"[0-9a-f]{16,}")
 TOKEN = re.compile(rb"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
 OPENSSH = b"openssh-key-v1\0"
+MOST_BYTES = 1 << 14  # well above the largest private keys in use
 # Base64 whose first byte opens an ASN.1 sequence, or that spells OpenSSH's mark.
 ENCODED = re.compile(rb"(?<![A-Za-z0-9+/_-])(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{40}")
 # An armoured key may break its base64 into lines.
@@ -84,18 +85,6 @@ def decoded(text: bytes) -> bytes:
         return b""
 
 
-def claimed_size(data: bytes) -> int:
-    """How many bytes the ASN.1 item or OpenSSH key at the start of ``data`` says it has."""
-    if data.startswith(OPENSSH):
-        at = len(OPENSSH)
-        for before in (0, 0, 0, 4, 0):  # cipher, key derivation and its options; after the number of keys, the public and the private part
-            at += before
-            at += 4 + int.from_bytes(data[at : at + 4], "big")
-        return at
-    width = data[1] & 0x7F if data[1] & 0x80 else 0
-    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
-
-
 def first_bytes(text: bytes, start: int, size: int) -> tuple[bytes, int]:
     """At most ``size`` bytes of the base64 that begins at ``start``, across line breaks, and where their text ends."""
     left, end, parts = (4 * size + 2) // 3, start, []
@@ -107,13 +96,33 @@ def first_bytes(text: bytes, start: int, size: int) -> tuple[bytes, int]:
     return decoded(whole[:-1] if len(whole) % 4 == 1 else whole), end
 
 
+def claimed_size(text: bytes, start: int) -> int:
+    """How many bytes the key whose base64 begins at ``start`` says it has; 0 if no private key begins so.
+
+    Reads length fields only. No key is longer than MOST_BYTES, so a text full of such beginnings takes linear time.
+    """
+    if not text.startswith(b"b3Bl", start):
+        head, _ = first_bytes(text, start, 9)
+        width = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = int.from_bytes(head[2 : 2 + width], "big") if width else head[1]
+        return 2 + width + size if width < 5 and size <= MOST_BYTES and head[2 + width : 4 + width] == b"\x02\x01" else 0
+    at = len(OPENSSH)
+    # Cipher, key derivation and its options; after the number of keys, the public and the private part.
+    for before, most in ((0, 256), (0, 256), (0, 256), (4, MOST_BYTES), (0, MOST_BYTES)):
+        at += before
+        field = first_bytes(text, start, at + 4)[0][at:]
+        if len(field) < 4 or int.from_bytes(field, "big") > most:
+            return 0
+        at += 4 + int.from_bytes(field, "big")
+    return at
+
+
 def encoded_keys(text: bytes) -> list[Span]:
     """Private keys in base64. Each ends where its own length says, whatever follows."""
     found, at = [], 0
     while start := ENCODED.search(text, at):
         at = start.end()
-        head, _ = first_bytes(text, start.start(), len(text) if start[0].startswith(b"b3Bl") else 6)
-        if (size := claimed_size(head)) > len(text) and not head.startswith(OPENSSH):
+        if not (size := claimed_size(text, start.start())):
             continue
         data, end = first_bytes(text, start.start(), size)
         if is_private_key(data):
