@@ -11,6 +11,7 @@ through a pool of bounded size, so packing needs no shuffle.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POOL = 512
+MARKS = "!#$%&*+,-./:;<=>?@^_|~"
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, loss_tokens long"
 
 
@@ -48,9 +50,9 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
             raw = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(raw)], "<u4").tobytes()
-        elif word[-1] in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.whole(word[-1])
+            ids = array("I", [t.id for t in self.model.tokenize(raw)]).tobytes()
+        elif (stem := word.rstrip(MARKS)) != word and stem.isalpha():
+            ids = self[stem] + self[word[len(stem) :]]  # the tokenizer, too, takes letters and a run of marks apart
         else:
             ids = self.whole(word)
         self[word] = ids
