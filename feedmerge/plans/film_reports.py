@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmerge.operators.quality import budget_rule as budget_ok
 from feedmerge.operators.quality import rejection_reasons, stamp, valid_rows, year_rule
+from feedmerge.operators.skyline import skyline
 from feedmerge.operators.topk import top_n_per_group
 from feedmerge.plans.unified import (
     current_merged,
@@ -90,6 +91,14 @@ def film_roi(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def film_skyline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Current films that no other film beats in profit, critics' and audience's score at once."""
+    scores = current_unified_view(spark, input_dir).where("unified_title is not null and critic_score_pct is not null")
+    scores = scores.where(F.abs("audience_avg_score") < float("inf")).select(*KEY, "critic_score_pct", "audience_avg_score")
+    films = film_roi(spark, input_dir).select(*KEY, "profit").join(scores, KEY)
+    return skyline(films, ["profit", "critic_score_pct", "audience_avg_score"])
+
+
 def most_profitable_films(spark: SparkSession, input_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` current films with the largest profit, ranked (ties by title, then year)."""
     order = [F.col("profit").desc(), F.col("unified_title").asc(), F.col("year").asc()]
