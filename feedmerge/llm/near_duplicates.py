@@ -160,6 +160,7 @@ def linked_texts(documents: DataFrame, n: int = 5, similarity: float = 0.8, reca
     # One document stands for its copies; rows without an id are told apart by their text alone.
     known = F.coalesce(docs.doc_id, F.lit(-1)) == F.coalesce(placed.doc_id, F.lit(-1))
     held = docs.join(placed, (docs.copy_key == placed.copy_key) & known).select("node", "copies", "component", "tiles", "tile", "text")
+    held = held.dropDuplicates(["node"])  # equal rows, which also share their id
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     pairs = held.select("*", other).select("component", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "node", "tile", "copies", "text")
     found = stored(pairs.groupBy("component", "one", "two").applyInArrow(_verifier(n, similarity), "a long, b long, links long"), "links")

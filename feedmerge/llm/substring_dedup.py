@@ -26,6 +26,7 @@ from feedmerge.llm.words import run_hashes, run_starts, text_slices, word_bounds
 # Difference covers by period: every number below the period is a difference of two members.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
 BLOCK_BYTES = 16 << 20
+BLOCKS_A_BUCKET = 4  # every block writes to every bucket, whose hashes take up about a third of the blocks' size
 
 ASKED = "bucket long, block long, hashes binary, repeated binary"
 HEARD = "block long, hashes binary"
@@ -93,7 +94,9 @@ def repeated_windows(documents: DataFrame, length: int = 35, block_bytes: int =
     docs = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // block_bytes) + 1
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    # By place, not content: equal rows spread over all blocks.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
+    buckets = 1 + blocks // BLOCKS_A_BUCKET
 
     def slices(table: pa.Table):
         """Word hashes, first words and anchor positions of each slice of a block."""
@@ -110,7 +113,7 @@ def repeated_windows(documents: DataFrame, length: int = 35, block_bytes: int =
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         found = [anchors(hashes, firsts)[2] for _, _, _, hashes, firsts in slices(table)]
-        return _ask(key[0].as_py(), found, blocks)
+        return _ask(key[0].as_py(), found, buckets)
 
     def ask_windows(key: tuple, table: pa.Table, heard: pa.Table) -> pa.Table:
         repeated, found = np.sort(_numbers(heard["hashes"])), []
@@ -122,7 +125,7 @@ def repeated_windows(documents: DataFrame, length: int = 35, block_bytes: int =
             np.add.at(reach, starts[hit] + 1, -1)
             windows, _ = run_starts(firsts, length)
             found.append(run_hashes(hashes, windows[np.cumsum(reach)[windows] > 0], length))
-        return _ask(key[0].as_py(), found, blocks)
+        return _ask(key[0].as_py(), found, buckets)
 
     def remove(key: tuple, table: pa.Table, heard: pa.Table) -> pa.Table:
         repeated, out = np.sort(_numbers(heard["hashes"])), []

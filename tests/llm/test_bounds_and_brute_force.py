@@ -5,11 +5,15 @@ from random import Random
 
 import numpy as np
 
+from pyspark.sql import GroupedData
+
 from feedmerge.llm import secret_scan
 from feedmerge.llm.labelled import labelled_sample
 from feedmerge.llm.metric_tree import MetricTree
+from feedmerge.llm.near_duplicates import near_duplicate_groups
 from feedmerge.llm.personal_data import pattern_matches
-from tests.llm.rows import documents
+from feedmerge.llm.substring_dedup import repeated_windows
+from tests.llm.rows import documents, prose
 
 SECRETS = {
     "assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 12),
@@ -72,6 +76,32 @@ def test_a_label_on_many_rows_gives_one(spark):
     assert sorted(map(tuple, labelled_sample(many, labels, "toxic", 9).collect())) == [(0, "x", 1), (1, "y", 0), (2, "c", 1)]
 
 
+def _largest_group(df, keys):
+    """The most rows that one group function of ``df``'s plan gets."""
+    return max((r["count"] for r in df.groupBy(*keys).count().collect()), default=0)
+
+
+def test_equal_rows_spread_over_blocks_and_meet_once(spark, monkeypatch):
+    # One made-up text repeated in full 2,000 times, without ids, beside near copies of it.
+    text = prose(60, 1)
+    rows = [(None, text)] * 2000 + [(i, text + f" end{i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def watched(self, function, schema):
+        name = function.__name__
+        if name in ("ask_anchors", "verify"):
+            keys = ["block"] if name == "ask_anchors" else ["component", "one", "two"]
+            sizes.append(_largest_group(self._df, keys))
+        return apply(self, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    found = repeated_windows(docs, block_bytes=40_000)
+    assert found.where("n_removed >= 60").count() == 2005 and sizes[0] < 2005 / 5
+    classes = near_duplicate_groups(docs)
+    assert {(r.class_id, r.n_links) for r in classes.collect()} == {(0, 2004)} and sizes[1] == 6
+
+
 def test_tree_search_with_large_components():
     random = np.random.default_rng(1)
     for size in (1, 1e5):
