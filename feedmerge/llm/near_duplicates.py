@@ -2,10 +2,10 @@
 
 Texts are first reduced to their different ones. MinHash signatures are cut
 into bands, and two texts become candidates if they agree on a band; the number
-and height of the bands follow from the wanted recall. Candidates that hang
-together are brought to one place, in tiles of bounded size, and every pair is
-verified on the full n-gram sets. Links are counted there, never written out
-pair by pair, so a large group of copies costs a row for each text and tile.
+and height of the bands follow from the wanted recall. Texts that agree on a
+band are brought to one place, in tiles of bounded size, and every pair is
+verified on the full n-gram sets at the first band it agrees on. Links are
+counted there, never written out pair by pair.
 """
 
 from __future__ import annotations
@@ -81,14 +81,23 @@ def mix_fast(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
 
 
 def _verifier(n: int, similarity: float):
-    """Links within one tile pair: for each text its number of linked documents and the smallest text it hangs with."""
+    """Links within one pair of tiles: for each text its number of linked documents and the smallest text it hangs with.
+
+    Two texts that agree on several bands are compared at the first of them only.
+    """
 
     def verify(key: tuple, table: pa.Table) -> pa.Table:
-        _, one, two = (k.as_py() for k in key)
+        band, _, one, two = (k.as_py() for k in key)
         table = table.combine_chunks()
-        nodes, kept = np.unique(table["node"].to_numpy(), return_index=True)
-        table = table.take(pa.array(kept))
-        tiles, copies = table["tile"].to_numpy(), table["copies"].to_numpy()
+        table = table.take(pa.array(np.argsort(table["node"].to_numpy())))
+        tiles = table["tile"].to_numpy()
+        new_pairs = (tiles[:, None] != tiles[None, :]) if one != two else ~np.eye(len(tiles), dtype=bool)
+        signatures = np.array(table["bands"].to_pylist())
+        for values in signatures[:, :band].T:
+            new_pairs &= values[:, None] != values[None, :]
+        some = new_pairs.any(axis=1)
+        new_pairs, table = new_pairs[np.ix_(some, some)], table.filter(pa.array(some))
+        nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
         owners, grams = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         done = 0
         for chunk in table["text"].chunks:
@@ -114,10 +123,7 @@ def _verifier(n: int, similarity: float):
             held[owners[part], columns[part] - at] = 1
             common += held @ held.T
         linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-        np.fill_diagonal(linked, False)
-        if one != two:
-            linked &= tiles[:, None] != tiles[None, :]
-        linked &= common > 0
+        linked &= new_pairs & (common > 0)
         low = np.arange(len(nodes))
         while True:  # the smallest text that each hangs with
             lower = np.minimum(low, np.where(linked, low[None, :], len(nodes)).min(axis=1, initial=len(nodes)))
@@ -132,6 +138,27 @@ def _verifier(n: int, similarity: float):
     return verify
 
 
+def compared_texts(docs: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
+    """Each different text once for every band on which it must be compared, with its tile there.
+
+    Texts that agree on a band form a bucket, dealt into tiles of about ``TILE``.
+    A bucket whose texts also all agree on an earlier band holds no new pair and is left out.
+    """
+    banded = texts.select("node", "bands", F.posexplode("bands").alias("band", "value"))
+    met = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = stored(banded.join(met, ["band", "value"]), "members")
+    agreed = F.array(*[F.min(F.col("bands")[i]) == F.max(F.col("bands")[i]) for i in range(bands)])
+    buckets = members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"), agreed.alias("agreed"))
+    buckets = buckets.where(~F.exists(F.slice("agreed", F.lit(1), F.col("band")), lambda same: same)).drop("agreed")
+    places = members.join(buckets, ["band", "value"]).groupBy("node").agg(F.collect_list(F.struct("band", "value", "tiles")).alias("places"))
+    placed = places.join(texts, "node").withColumnsRenamed({"first_id": "doc_id"})
+    # One document stands for its copies; rows without an id are told apart by their text alone.
+    known = F.coalesce(docs.doc_id, F.lit(-1)) == F.coalesce(placed.doc_id, F.lit(-1))
+    held = docs.join(placed, (docs.copy_key == placed.copy_key) & known).select("node", "copies", "bands", "places", "text")
+    held = held.dropDuplicates(["node"])  # equal rows, which also share their id
+    return held.select("node", "copies", "bands", "text", F.inline("places")).withColumn("tile", F.pmod(F.hash("node"), "tiles"))
+
+
 def linked_texts(documents: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.995) -> tuple[DataFrame, DataFrame]:
     """The rows of ``documents`` (doc_id, copy_key) and, by ``copy_key``, the group of each different text.
 
@@ -147,23 +174,9 @@ def linked_texts(documents: DataFrame, n: int = 5, similarity: float = 0.8, reca
     texts = signed.groupBy("copy_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     texts = stored(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    banded = texts.select("node", F.posexplode("bands").alias("band", "value"))
-    met = banded.groupBy("band", "value").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    candidates = stored(connected_components(banded.join(met, ["band", "value"]).select(F.col("node").alias("a"), F.col("low").alias("b"))), "candidates")
-
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    placed = (
-        candidates.join(sizes, "component")
-        .join(texts.drop("bands"), "node")
-        .select("copy_key", F.col("first_id").alias("doc_id"), "node", "copies", "component", "tiles", F.pmod(F.hash("node"), "tiles").alias("tile"))
-    )
-    # One document stands for its copies; rows without an id are told apart by their text alone.
-    known = F.coalesce(docs.doc_id, F.lit(-1)) == F.coalesce(placed.doc_id, F.lit(-1))
-    held = docs.join(placed, (docs.copy_key == placed.copy_key) & known).select("node", "copies", "component", "tiles", "tile", "text")
-    held = held.dropDuplicates(["node"])  # equal rows, which also share their id
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    pairs = held.select("*", other).select("component", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "node", "tile", "copies", "text")
-    found = stored(pairs.groupBy("component", "one", "two").applyInArrow(_verifier(n, similarity), "a long, b long, links long"), "links")
+    held = compared_texts(docs, texts, bands).select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    tiles = held.select("band", "value", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "node", "tile", "copies", "bands", "text")
+    found = stored(tiles.groupBy("band", "value", "one", "two").applyInArrow(_verifier(n, similarity), "a long, b long, links long"), "links")
 
     group = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("near"))

@@ -1,19 +1,20 @@
 """Scans against plain patterns on random strings, and limits that must hold whatever the rows are."""
 
 import re
+from collections import Counter
 from random import Random
 
 import numpy as np
 
 from pyspark.sql import GroupedData
 
-from feedmerge.llm import secret_scan
+from feedmerge.llm import near_duplicates, secret_scan
 from feedmerge.llm.labelled import labelled_sample
 from feedmerge.llm.metric_tree import MetricTree
 from feedmerge.llm.near_duplicates import near_duplicate_groups
 from feedmerge.llm.personal_data import pattern_matches
 from feedmerge.llm.substring_dedup import repeated_windows
-from tests.llm.rows import documents, prose
+from tests.llm.rows import WORD, documents, prose
 
 SECRETS = {
     "assign": (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 12),
@@ -91,7 +92,7 @@ def test_equal_rows_spread_over_blocks_and_meet_once(spark, monkeypatch):
     def watched(self, function, schema):
         name = function.__name__
         if name in ("ask_anchors", "verify"):
-            keys = ["block"] if name == "ask_anchors" else ["component", "one", "two"]
+            keys = ["block"] if name == "ask_anchors" else ["band", "value", "one", "two"]
             sizes.append(_largest_group(self._df, keys))
         return apply(self, function, schema)
 
@@ -113,3 +114,39 @@ def test_tree_search_with_large_components():
             want = vectors @ vectors[query]
             order = [i for i in np.lexsort((ids, -want)) if i != query][:20]
             assert near.tolist() == ids[order].tolist() and scores.tolist() == want[order].tolist()
+
+
+def test_near_duplicates_of_a_whole_table(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    rows = docs.select("doc_id", "text").collect()
+    grams, holders = {}, {}
+    for row in rows:
+        words = re.findall(WORD, row.text or "")
+        grams[row.doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else {None}
+        for gram in grams[row.doc_id]:
+            holders.setdefault(gram, []).append(row.doc_id)
+    links = dict.fromkeys(grams, 0)
+    for one, held in grams.items():
+        common = Counter(other for gram in held for other in holders[gram] if other != one)
+        links[one] = sum(n >= 0.8 * (len(held) + len(grams[other]) - n) for other, n in common.items())
+    got = {r.doc_id: r.n_links for r in near_duplicate_groups(docs).collect()}
+    assert got.keys() == links.keys() and all(got[i] <= links[i] for i in links)
+    assert sum(got.values()) >= 0.995 * sum(links.values()) > 0
+
+
+def test_near_duplicates_in_several_tiles_and_a_chain(spark, monkeypatch):
+    # Made-up near copies, more than a tile holds, and a chain in which only neighbours are alike.
+    monkeypatch.setattr(near_duplicates, "TILE", 16)
+    common, long = prose(100, 1), prose(400, 2).split()
+    texts = [f"{common} end{i}" for i in range(80)] + [" ".join(long[i * 10 : i * 10 + 200]) for i in range(20)]
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def watched(self, function, schema):
+        sizes.append(_largest_group(self._df, ["band", "value", "one", "two"]))
+        return apply(self, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", watched)
+    found = near_duplicate_groups(documents(spark, texts), recall=0.99999)
+    chain = [(80, sum(0 < abs(i - j) <= 2 for j in range(20))) for i in range(20)]
+    assert [(r.class_id, r.n_links) for r in found.orderBy("doc_id").collect()] == [(0, 79)] * 80 + chain
+    assert sizes[0] <= 64
