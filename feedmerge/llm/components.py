@@ -11,7 +11,7 @@ from feedmerge.llm.stored import stored
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (a, b) with ``low``, the smallest of a and all its neighbours."""
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(lowest, "a").withColumn("low", F.least("a", "low"))
+    return edges.join(lowest.hint("merge"), "a").withColumn("low", F.least("a", "low"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks to one star for each component in a few rounds even when it holds
     long chains. Each round writes its edges to the scratch folder. A node with
     very many neighbours is aggregated before the shuffle, and its join rows can
-    be split, as the other side has one row for each node.
+    be split, as the other side has one row for each node. Joins are merge joins:
+    edges take little room in files but much as a broadcast table on the driver.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None

@@ -6,6 +6,10 @@ and height of the bands follow from the wanted recall. Texts that agree on a
 band are brought to one place, in tiles of bounded size, and every pair is
 verified on the full n-gram sets at the first band it agrees on. Links are
 counted there, never written out pair by pair.
+
+Every table here grows with the documents, so all joins are merge joins: the
+stored ones look small by their compressed files, and Spark would gather them on
+the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -146,15 +150,15 @@ def compared_texts(docs: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
     """
     banded = texts.select("node", "bands", F.posexplode("bands").alias("band", "value"))
     met = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = stored(banded.join(met, ["band", "value"]), "members")
+    members = stored(banded.join(met.hint("merge"), ["band", "value"]), "members")
     agreed = F.array(*[F.min(F.col("bands")[i]) == F.max(F.col("bands")[i]) for i in range(bands)])
     buckets = members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"), agreed.alias("agreed"))
     buckets = buckets.where(~F.exists(F.slice("agreed", F.lit(1), F.col("band")), lambda same: same)).drop("agreed")
-    places = members.join(buckets, ["band", "value"]).groupBy("node").agg(F.collect_list(F.struct("band", "value", "tiles")).alias("places"))
-    placed = places.join(texts, "node").withColumnsRenamed({"first_id": "doc_id"})
+    places = members.join(buckets.hint("merge"), ["band", "value"]).groupBy("node").agg(F.collect_list(F.struct("band", "value", "tiles")).alias("places"))
+    placed = places.join(texts.hint("merge"), "node").withColumnsRenamed({"first_id": "doc_id"})
     # One document stands for its copies; rows without an id are told apart by their text alone.
     known = F.coalesce(docs.doc_id, F.lit(-1)) == F.coalesce(placed.doc_id, F.lit(-1))
-    held = docs.join(placed, (docs.copy_key == placed.copy_key) & known).select("node", "copies", "bands", "places", "text")
+    held = docs.join(placed.hint("merge"), (docs.copy_key == placed.copy_key) & known).select("node", "copies", "bands", "places", "text")
     held = held.dropDuplicates(["node"])  # equal rows, which also share their id
     return held.select("node", "copies", "bands", "text", F.inline("places")).withColumn("tile", F.pmod(F.hash("node"), "tiles"))
 
@@ -180,7 +184,7 @@ def linked_texts(documents: DataFrame, n: int = 5, similarity: float = 0.8, reca
 
     group = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("near"))
-    groups = texts.drop("bands").join(links, "node", "left").join(group, "node", "left")
+    groups = texts.drop("bands").join(links.hint("merge"), "node", "left").join(group.hint("merge"), "node", "left")
     return signed.drop("bands"), groups.select(
         "copy_key", F.coalesce("component", "node").alias("group"), "copies", "first_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("links")
     )
@@ -198,7 +202,7 @@ def near_duplicate_groups(documents: DataFrame, n: int = 5, similarity: float =
     """
     rows, groups = linked_texts(documents, n, similarity, recall)
     classes = groups.groupBy("group").agg(F.min("first_id").alias("class_id"))
-    return rows.join(groups.join(classes, "group"), "copy_key").select("doc_id", "class_id", F.col("links").alias("n_links"))
+    return rows.join(groups.join(classes.hint("merge"), "group").hint("merge"), "copy_key").select("doc_id", "class_id", F.col("links").alias("n_links"))
 
 
 def one_of_each_group(documents: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
@@ -208,7 +212,7 @@ def one_of_each_group(documents: DataFrame, n: int = 5, similarity: float = 0.8,
     row_key = lambda doc_id, copy_key: F.md5(F.concat(copy_key, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")))
     kept = best.select(row_key(F.col("best.first_id"), F.col("best.copy_key")).alias("row_key"))
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    return documents.withColumn("row_key", row_key(F.col("doc_id"), text_key)).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    return documents.withColumn("row_key", row_key(F.col("doc_id"), text_key)).join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def document_links(spark: SparkSession, input_dir: str) -> DataFrame:

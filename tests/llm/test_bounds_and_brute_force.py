@@ -8,7 +8,7 @@ import numpy as np
 
 from pyspark.sql import GroupedData
 
-from feedmerge.llm import near_duplicates, secret_scan
+from feedmerge.llm import components, near_duplicates, secret_scan
 from feedmerge.llm.labelled import labelled_sample
 from feedmerge.llm.metric_tree import MetricTree
 from feedmerge.llm.near_duplicates import near_duplicate_groups
@@ -150,3 +150,13 @@ def test_near_duplicates_in_several_tiles_and_a_chain(spark, monkeypatch):
     chain = [(80, sum(0 < abs(i - j) <= 2 for j in range(20))) for i in range(20)]
     assert [(r.class_id, r.n_links) for r in found.orderBy("doc_id").collect()] == [(0, 79)] * 80 + chain
     assert sizes[0] <= 64
+
+
+def test_near_duplicates_gather_no_table_on_the_driver(spark, monkeypatch):
+    joined = []
+    stored = near_duplicates.stored
+    for module in (near_duplicates, components):
+        monkeypatch.setattr(module, "stored", lambda df, name: joined.append(df) or stored(df, name))
+    joined.append(near_duplicate_groups(documents(spark, ["a b c d e f g"] * 3 + ["a b c d e f g h", "another text", None])))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in joined]
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
