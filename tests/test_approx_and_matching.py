@@ -163,6 +163,12 @@ def test_fuzzy_pairs_of_short_keys_and_characters_beyond_the_basic_plane(spark):
     assert got == pytest.approx(want) and (wide, wide + "x") in got
 
 
+def test_fuzzy_pairs_meet_without_their_grams(spark):
+    keys = spark.createDataFrame([("red fox", 2000), ("red foxes", 2000)], "unified_title string, year int")
+    joined = M.similar_pairs(keys)._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert "Join" in joined and "grams" not in joined
+
+
 def test_key_reports_read_each_feed_once(spark, odd):
     for report in (M.key_collision_candidates, M.title_entity_clusters):
         assert report(spark, odd)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 5
