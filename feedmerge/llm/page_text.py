@@ -1,10 +1,10 @@
 """Main text of web pages, by markup and by what neighbouring pages of a site share.
 
-A page is read as lines: the text between two block borders. Where markup names the
-article, its lines are the main text, whatever other pages hold: reprinted passages
-and licence lines belong to it. On pages without an article element, pages of one
-host whose URL paths lie next to each other are aligned line by line, and lines that
-stand in both are the site's, not the page's.
+A page is read as lines: the text between two block borders. Every page is aligned
+line by line with the pages of its host whose URL paths lie next to its own. What
+stands in both is the site's, not the page's: single lines on pages without an article
+element, and whole article elements, such as teasers, on pages with several. An article
+with lines of its own stays whole, as reprinted passages and licence lines belong to it.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ NAMES = set(
     "masthead menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 HEADERS = set("header page-header pageheader site-header siteheader top-header".split())
-OUTSIDE, MAIN, ARTICLE = range(3)
+OUTSIDE, MAIN, ARTICLE = range(3)  # places of lines; further article elements of a page have the numbers after ARTICLE
 REACH = 4  # pages on either side that a page may be compared with
 COPY = 0.8  # share of text from which on a neighbour is the same page at another address
 SLICE_ROWS = 20_000
@@ -69,6 +69,7 @@ class PageLines:
     def __init__(self, html: str):
         self.lines, self.text = [], []
         self.open = Counter()  # elements around the current place
+        self.articles = 0  # article elements so far, without those inside another
         self.unread, self.inner = None, Counter()  # the unread element it lies in, and the elements open within that
         at = 0
         for token in MARKUP.finditer(html):
@@ -86,7 +87,7 @@ class PageLines:
     def end_line(self) -> None:
         text = " ".join(unescape("".join(self.text)).split())
         if text:
-            place = ARTICLE if self.open["article"] else MAIN if self.open["main"] else OUTSIDE
+            place = ARTICLE + self.articles - 1 if self.open["article"] else MAIN if self.open["main"] else OUTSIDE
             self.lines.append((place, text))
         self.text = []
 
@@ -108,6 +109,7 @@ class PageLines:
         if _is_unread(tag, attributes, self.open["article"] + self.open["main"] > 0):
             self.unread, self.inner = tag, Counter({tag: 1})
         else:
+            self.articles += tag == "article" and not self.open[tag]
             self.open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -129,16 +131,20 @@ def shared_lines(a: list, b: list) -> list[int]:
     """The places in ``a`` of a longest common subsequence with ``b``.
 
     A row of the usual table is one integer: bit j is 0 where b's line j makes the subsequence longer.
+    Equal beginnings and lines that only one of them has are left out of it.
     """
+    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    both = set(a[start:]) & set(b[start:])
+    places = [i for i in range(start, len(a)) if a[i] in both]
+    a, b = [a[i] for i in places], [line for line in b[start:] if line in both]
     where = dict.fromkeys(a, 0)
     for j, line in enumerate(b):
-        if line in where:
-            where[line] |= 1 << j
+        where[line] |= 1 << j
     full = (1 << len(b)) - 1
     rows = [full]
     for line in a:
-        both = rows[-1] & where[line]
-        rows.append(((rows[-1] + both) | (rows[-1] - both)) & full)
+        match = rows[-1] & where[line]
+        rows.append(((rows[-1] + match) | (rows[-1] - match)) & full)
     out, i, j = [], len(a), len(b)
     while i and j:
         if rows[i] >> (j - 1) & 1:
@@ -147,27 +153,35 @@ def shared_lines(a: list, b: list) -> list[int]:
             i -= 1
         else:
             i, j = i - 1, j - 1
-            out.append(i)
-    return out[::-1]
+            out.append(places[i])
+    return [*range(start), *out[::-1]]
+
+
+def site_lines(places: list[int], shared: list[int]) -> list[int]:
+    """Which of the lines that a page shares with another are the site's, by the places of all its lines."""
+    if max(places) == OUTSIDE:
+        return shared
+    own = set(np.delete(places, shared).tolist())
+    return [i for i in shared if places[i] >= ARTICLE and places[i] not in own]
 
 
 def hash_line(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes and lengths of each page's lines outside of its article, and whether it has one."""
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes, lengths and places of each page's lines; a line inside an article equals none outside of one."""
     for batch in batches:
         found = []
         for html in batch["html"]:
             lines = PageLines(html.as_py() or "").lines
-            outside = [text for place, text in lines if place == OUTSIDE]
-            hashes = np.array([hash_line(text) for text in outside], np.int64)
-            found.append((len(outside) < len(lines), hashes.tobytes(), np.array([len(t) for t in outside], np.int32).tobytes()))
+            hashes = [hash_line(f"{place >= ARTICLE:d}{text}") for place, text in lines]
+            sizes, places = [len(text) for _, text in lines], [place for place, _ in lines]
+            found.append((np.array(hashes, np.int64).tobytes(), np.array(sizes, np.int32).tobytes(), np.array(places, np.int32).tobytes()))
         columns = zip(*found, strict=True) if found else [()] * 3
-        columns = [pa.array(c, t) for c, t in zip(columns, (pa.bool_(), pa.binary(), pa.binary()), strict=True)]
         keys = ["host", "path", "page_id", "digest"]
-        yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), *columns], names=[*keys, "article", "hashes", "sizes"])
+        columns = [pa.array(c, pa.binary()) for c in columns]
+        yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), *columns], names=[*keys, "hashes", "sizes", "places"])
 
 
 def _with_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,23 +203,24 @@ def _with_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compared(rows: pa.Table) -> pa.Table:
-    """Which lines each page without an article shares with the nearest different page on either side."""
+    """Which lines of each page are the site's, by the nearest different page on either side."""
     rows = rows.sort_by([(k, "ascending") for k in ("host", "path", "page_id", "digest")]).to_pylist()
     lines = [np.frombuffer(r["hashes"], np.int64).tolist() for r in rows]
     out = []
     for i, row in enumerate(rows):
-        if row["article"] or not row["own"] or not lines[i]:
+        if not row["own"] or not lines[i]:
             continue
         sizes, gone = np.frombuffer(row["sizes"], np.int32), set()
+        places = np.frombuffer(row["places"], np.int32).tolist()
         for side in (range(i - 1, max(-1, i - REACH - 1), -1), range(i + 1, min(len(rows), i + REACH + 1))):
             for other in side:
                 if rows[other]["host"] != row["host"]:
                     break
                 shared = shared_lines(lines[i], lines[other])
                 if sizes[shared].sum() < COPY * sizes.sum():
-                    gone.update(shared)
+                    gone.update(site_lines(places, shared))
                     break
-        if gone:
+        if gone and len(gone) != sum(place >= ARTICLE for place in places):  # an only article is the page's
             out.append((row["page_id"], row["digest"], sorted(gone)))
     columns = zip(*out, strict=True) if out else [()] * 3
     kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()))
@@ -217,8 +232,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, shared in zip(batch["html"], batch["shared"], strict=True):
             lines = PageLines(html.as_py() or "").lines
-            place, gone = max((p for p, _ in lines), default=OUTSIDE), set(shared.as_py() or ())
-            texts.append("\n\n".join(text for i, (p, text) in enumerate(lines) if p == place and i not in gone))
+            place, gone = min(ARTICLE, max((p for p, _ in lines), default=OUTSIDE)), set(shared.as_py() or ())
+            texts.append("\n\n".join(text for i, (p, text) in enumerate(lines) if min(p, ARTICLE) == place and i not in gone))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -241,10 +256,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
         F.xxhash64("page_id", "url", "html").alias("digest"),
     )
     keys = "host string, path string, page_id long, digest long"
-    outside = rows.mapInArrow(_outside, f"{keys}, article boolean, hashes binary, sizes binary").dropDuplicates(["page_id", "digest"])
-    slices = outside.repartitionByRange(1 + pages.count() // SLICE_ROWS, "host", "path", "page_id", "digest")
+    columns = f"{keys}, hashes binary, sizes binary, places binary"
+    hashed = rows.mapInArrow(_hashed, columns).dropDuplicates(["page_id", "digest"])
+    slices = hashed.repartitionByRange(1 + pages.count() // SLICE_ROWS, "host", "path", "page_id", "digest")
     slices = slices.sortWithinPartitions("host", "path", "page_id", "digest")
-    slices = slices.mapInArrow(_with_borders, f"{keys}, article boolean, hashes binary, sizes binary, slice int, own boolean")
+    slices = slices.mapInArrow(_with_borders, f"{columns}, slice int, own boolean")
     shared = slices.groupBy("slice").applyInArrow(_compared, "page_id long, digest long, shared array<int>")
     return rows.join(shared, ["page_id", "digest"], "left").select("page_id", "url", "html", "shared").mapInArrow(_texts, "page_id long, url string, text string")
 

@@ -58,6 +58,15 @@ def test_lines_shared_with_neighbours_go(spark, monkeypatch, slice_rows):
         assert text == "\n\n".join(lines[1:3] if "a.example" in (pages[page_id][0] or "").lower() else lines)
 
 
+def test_articles_shared_with_neighbours_go(spark):
+    teaser, licence = "<article><h2>Most read</h2><p>Look here</article>", "<p>Free to copy</p>"
+    pages = [f"{teaser}<article><h1>Story {i}</h1><p>{'Told once. ' * i}</p>{licence}</article><article>More on {i}</article>" for i in range(1, 7)]
+    got = texts(spark, [(f"http://a.example/{i}", html) for i, html in enumerate([*pages, teaser, f"<p>{'x' * 99}</p>{teaser}"])])
+    for i in range(6):
+        assert got[i] == "\n\n".join([f"Story {i + 1}", " ".join(["Told once."] * (i + 1)), "Free to copy", f"More on {i + 1}"])
+    assert got[6] == got[7] == "Most read\n\nLook here"
+
+
 def test_no_pages(spark):
     assert page_texts(spark.createDataFrame([], SCHEMA)).collect() == []
 
