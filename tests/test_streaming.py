@@ -12,7 +12,8 @@ from feedmerge.plans.unified_sql import CURRENT_UNIFIED_VIEW_SQL
 from feedmerge.sources.feeds import AUDIENCE, FEEDS, LANDING_SCHEMA, read_feed, read_landing
 from feedmerge.sinks.publish import subfolders
 from feedmerge.streaming import jobs
-from feedmerge.streaming.buckets import BucketTable
+from feedmerge.streaming import buckets as B
+from feedmerge.streaming.buckets import BucketTable, RecordLog
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 
@@ -73,6 +74,22 @@ def test_bucket_table_empties_buckets_and_deletes_only_its_own_unused_folders(sp
     assert second.read(rows().schema).count() == 0
 
 
+@pytest.mark.parametrize("log_files", [1, 16])
+def test_records_are_gathered_without_moving_earlier_ones(spark, tmp_location, monkeypatch, log_files):
+    monkeypatch.setattr(B, "LOG_FILES", log_files)
+    log = RecordLog(spark, tmp_location, ["film", "year"], lambda df: df.groupBy("film", "year", "bucket").agg(F.max("day").alias("day")))
+    want = {}
+    for day in range(4):
+        rows = [(f"film {i}" if i else None, 2000 + i % 3, day) for i in range(day, 400, day + 1)]
+        want |= {row[:2]: day for row in rows}
+        with log.added(spark.createDataFrame(rows + rows, "film string, year int, day int"), 4) as (found, touched):
+            assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+            assert_same_rows(rows_of_spark(found.select("film", "year", "day")), [(*key, latest) for key, latest in want.items()])
+            assert found.select("bucket", F.spark_partition_id()).distinct().count() == len(touched) == 4
+    assert len(subfolders(spark, tmp_location)) == 1
+    assert spark.catalog.listTables() == []
+
+
 def test_unified_upsert_survives_restart_and_replay(spark, odd, tmp_location):
     streams = {}
     lates = {}
